@@ -20,11 +20,13 @@ RESPONSE_BODY = (
 
 
 def parse_response(body: Column) -> Column:
-    """The body as a typed array; null for text that is not JSON of that shape.
+    """The body as a typed array; null for text that is not a JSON array of that shape.
 
     A cue's JSON number lands in the string ``time`` as its decimal digits.
+    Only a JSON array qualifies: the JSON reader would otherwise take a lone
+    object as a one-element array.
     """
-    return F.from_json(body, RESPONSE_BODY)
+    return F.when(body.rlike(r"\A\s*\["), F.from_json(body, RESPONSE_BODY))
 
 
 def paragraphs(parsed: Column) -> Column:

@@ -87,7 +87,11 @@ class Harvest:
 
 def harvest(details: DataFrame, responses: DataFrame, done: DataFrame) -> Harvest:
     """Plan a harvest of every slug of ``details`` that ``done`` does not hold."""
-    work = work_list(details, done)
+    return harvest_work(work_list(details, done), responses)
+
+
+def harvest_work(work: DataFrame, responses: DataFrame) -> Harvest:
+    """Plan a harvest of a work list ``(slug, id, interalId, n_records)``."""
     latest = latest_responses(responses).select(
         "interalId", F.lit(True).alias("_has_response"), parse_response(F.col("body")).alias("_parsed")
     )
