@@ -62,7 +62,7 @@ TRANSCRIPT_BY_ID = transcript_by_id("transcripts")
 # The mm:ss time code of a plain-integer time that fits a 64-bit integer;
 # fill in the time column with TIMECODE_OF.format(time=...).
 TIMECODE_OF = """CASE WHEN regexp_full_match({time}, '[0-9]+') AND TRY_CAST({time} AS BIGINT) IS NOT NULL
-     THEN printf('%02d:%02d', CAST({time} AS BIGINT) // 60000, (CAST({time} AS BIGINT) // 1000) % 60) END"""
+     THEN printf('%02d:%02d', TRY_CAST({time} AS BIGINT) // 60000, (TRY_CAST({time} AS BIGINT) // 1000) % 60) END"""
 
 WATCH_NEXT_DOCUMENTS = """
 SELECT b.id AS _id, b.slug, b.speakers, b.title, b.url, b.description, b.duration, b.publishedAt,
@@ -118,9 +118,9 @@ def usable(responses: str) -> str:
     carries a non-empty paragraph array."""
     return """
 SELECT * FROM (""" + responses + """) u
-WHERE json_valid(u.body) AND json_type(u.body) = 'ARRAY'
-  AND json_type(u.body, '$[0].data.translation.paragraphs') = 'ARRAY'
-  AND json_array_length(u.body, '$[0].data.translation.paragraphs') > 0"""
+WHERE coalesce(CASE WHEN json_valid(u.body) AND json_type(CASE WHEN json_valid(u.body) THEN u.body END) = 'ARRAY'
+                    THEN json_type(u.body, '$[0].data.translation.paragraphs') = 'ARRAY'
+                         AND json_array_length(u.body, '$[0].data.translation.paragraphs') > 0 END, false)"""
 
 
 def response_cues(responses: str) -> str:

@@ -48,6 +48,11 @@ def latest_per_key(df: DataFrame, key: str, newest: str, tie_break: str) -> Data
     return df.groupBy(key).agg(best).select(key, "_row.*").select(*df.columns)
 
 
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` for tables whose rows with equal key are copies (redeliveries)."""
-    return df.dropDuplicates([key])
+def distinct_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct row, for tables whose rows with an equal id are copies.
+
+    Redelivered events repeat the whole row, so removing repeated rows
+    leaves one row per id. A hash aggregate with a partial step before the
+    shuffle does it, with no sort.
+    """
+    return df.distinct()
