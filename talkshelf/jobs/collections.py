@@ -12,11 +12,13 @@ from talkshelf.operators.nesting import collect_images, collect_tags, collect_tr
 from talkshelf.plans import documents as D
 from talkshelf.schemas import (
     CATALOG_DOCUMENT,
+    CUE_COLUMNS,
     FULL_DOCUMENT,
     TRANSCRIPT_DOCUMENT,
     WATCH_NEXT_DOCUMENT,
     WATCH_NEXT_LOOKUP,
 )
+from talkshelf.sources.csv import read_csv_multiline, write_csv
 from talkshelf.sources.documents import read_documents, write_documents
 from talkshelf.sources.json import read_json_lines_text, write_json_lines
 from talkshelf.sources.storage import run_folder
@@ -226,3 +228,23 @@ def cue_timecodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cue of the flat cue table with its ``mm:ss`` time code."""
     cues = Tables(spark, tables_dir).cues().select("id", "time")
     return with_timecode(cues, "time")
+
+
+# -- flat cue files ---------------------------------------------------------------
+
+EXPORT_CUES_CSV_SQL = """
+SELECT nullif(id, '') AS id, nullif(internalId, '') AS internalId,
+       nullif(time, '') AS time, nullif(text, '') AS text
+FROM transcripts"""
+
+
+def export_cues_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cue table as header CSV part files and read it back by header name.
+
+    Quotes, commas, line breaks, surrounding spaces and non-ASCII text come
+    back unchanged; only the empty string comes back as null.
+    """
+    cues = Tables(spark, tables_dir).cues()
+    path = run_folder(spark, "cues-csv")
+    write_csv(cues, path)
+    return read_csv_multiline(spark, path).select(*CUE_COLUMNS)
