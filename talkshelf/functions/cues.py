@@ -19,8 +19,13 @@ def _col(c: Column | str) -> Column:
 
 
 def is_plain_integer(time: Column | str) -> Column:
-    """True when the text is one or more ASCII digits; false for null."""
-    return F.coalesce(_col(time).rlike(PLAIN_INTEGER), F.lit(False))
+    """True when the text is one or more ASCII digits; false for null.
+
+    Removing every digit must leave nothing: a character test that needs no
+    regular expression per row.
+    """
+    t = _col(time)
+    return F.coalesce((F.length(t) > 0) & (F.translate(t, "0123456789", "") == ""), F.lit(False))
 
 
 def milliseconds(time: Column | str) -> Column:
@@ -48,9 +53,19 @@ def timecode(time: Column | str) -> Column:
     at 60 (6000000 gives ``100:00``); seconds are ``(ms div 1000) mod 60``.
     """
     ms = milliseconds(time)
+    minutes = (ms - F.pmod(ms, F.lit(60000))) / F.lit(60000)
+    seconds = F.pmod(ms, F.lit(60000)) / F.lit(1000)
+    minutes_text = minutes.cast("bigint").cast("string")
+    seconds_text = F.floor(seconds).cast("string")
     return F.when(
         ms.isNotNull(),
-        F.format_string("%02d:%02d", F.floor(ms / F.lit(60000)), F.pmod(F.floor(ms / F.lit(1000)), F.lit(60))),
+        F.concat(
+            F.when(minutes < 10, F.lit("0")).otherwise(F.lit("")),
+            minutes_text,
+            F.lit(":"),
+            F.when(seconds < 10, F.lit("0")).otherwise(F.lit("")),
+            seconds_text,
+        ),
     )
 
 

@@ -48,11 +48,14 @@ def latest_per_key(df: DataFrame, key: str, newest: str, tie_break: str) -> Data
     return df.groupBy(key).agg(best).select(key, "_row.*").select(*df.columns)
 
 
-def distinct_copies(df: DataFrame) -> DataFrame:
-    """One row per distinct row, for tables whose rows with an equal id are copies.
-
-    Redelivered events repeat the whole row, so removing repeated rows
-    leaves one row per id. A hash aggregate with a partial step before the
-    shuffle does it, with no sort.
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for tables whose rows with an equal key are copies.
+
+    Redelivered events repeat the whole row, so any row of a key will do.
+    Spark groups by the key and keeps the first value of every other column,
+    with a partial step before the shuffle that collapses copies within each
+    task, so even a key with a huge number of copies sends one row per task.
+    The other columns become results of that aggregate, so later filters on
+    them stay above it instead of being copied into the earlier stages.
     """
-    return df.distinct()
+    return df.dropDuplicates([key])

@@ -21,6 +21,7 @@ from talkshelf.operators.dedup import unique_by_key
 from talkshelf.operators.joins import attach_children, attach_related, enrich_edges, join_details
 from talkshelf.operators.nesting import collect_images, collect_related, collect_tags, collect_transcript
 from talkshelf.operators.projection import promote_key
+from talkshelf.operators.skew import spread_join
 from talkshelf.schemas import CATALOG_DETAIL_FIELDS, DOCUMENT_DETAIL_FIELDS
 
 # Column order that decides which document a collection keyed by _id keeps
@@ -144,9 +145,13 @@ def unique_documents(
     id, so the result equals choosing among the finished documents, without
     moving arrays through the choice.
     """
+    return _document(unique_talk_details(talks, details), talks, images, tags, edges, cues, details)
+
+
+def unique_talk_details(talks: DataFrame, details: DataFrame) -> DataFrame:
+    """The talk/detail row each keyed document is built from: one per talk id."""
     rows = talk_details(talks, details)
-    rows = unique_by_key(rows, "id", _order(rows, DOCUMENT_ORDER))
-    return _document(rows, talks, images, tags, edges, cues, details)
+    return unique_by_key(rows, "id", _order(rows, DOCUMENT_ORDER))
 
 
 def document_rows(talks: DataFrame, details: DataFrame) -> DataFrame:
@@ -158,13 +163,18 @@ def related_items(talks: DataFrame, details: DataFrame, images: DataFrame, edges
     """Every element of every watch-next document's list as a flat row.
 
     Equals exploding ``related_videos`` of each document, but joins the
-    document rows to the enriched edges directly, so no list is built.
+    document rows to the enriched edges directly, so no list is built and a
+    source with very many edges or document rows is spread over tasks.
     """
     edges_e = enriched_edges(talks, details, images, edges).withColumnRenamed("internalId", "interalId")
-    return document_rows(talks, details).join(edges_e, "interalId", "inner")
+    return spread_join(edges_e, document_rows(talks, details), "interalId")
 
 
 def transcript_items(talks: DataFrame, details: DataFrame, cues: DataFrame) -> DataFrame:
-    """Every cue of every transcript document as a flat ``(_id, time, text)`` row."""
+    """Every cue of every transcript document as a flat ``(_id, time, text)`` row.
+
+    Joins the document rows to the cue table directly (no transcript is
+    built); a talk holding a large share of all cues is spread over tasks.
+    """
     rows = promote_key(join_details(talks.select("id"), details.select("id"), []))
-    return rows.join(cues.select(F.col("id").alias("_id"), "time", "text"), "_id", "inner")
+    return spread_join(cues.select(F.col("id").alias("_id"), "time", "text"), rows, "_id").select("_id", "time", "text")
