@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talkshelf.jobs import reference_sql as R
 from talkshelf.jobs.tables import Tables, report_talk_keys
-from talkshelf.operators.client import cards_from_items, lines_from_cues, with_timecode
+from talkshelf.operators.client import with_timecode
 from talkshelf.operators.nesting import collect_images, collect_tags, collect_transcript
 from talkshelf.plans import documents as D
 from talkshelf.schemas import (
@@ -200,8 +200,7 @@ def related_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     same rows as exploding every document's list without building the lists.
     """
     t = Tables(spark, tables_dir)
-    items = D.related_items(t.talks(), t.details(), t.images(), t.edges())
-    return cards_from_items(items, "_id")
+    return D.related_card_items(t.talks(), t.details(), t.images(), t.edges())
 
 
 ALL_TRANSCRIPT_LINES_SQL = """
@@ -217,8 +216,7 @@ def all_transcript_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     same rows as exploding every document's transcript.
     """
     t = Tables(spark, tables_dir)
-    items = D.transcript_items(t.talks(), t.details(), t.cues())
-    return lines_from_cues(items, "_id")
+    return D.transcript_line_items(t.talks(), t.details(), t.cues())
 
 
 CUE_TIMECODES_SQL = "SELECT id, time, " + R.TIMECODE_OF.format(time="time") + " AS timecode FROM transcripts"

@@ -29,8 +29,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_TASK = 1_000_000
+DEFAULT_ROWS_PER_TASK = 50_000
 DEFAULT_MAX_HOT_KEYS = 10_000
+# Salts per key: many small salts hash evenly over the shuffle partitions;
+# past this many, more salts add copies without adding parallelism.
+MAX_SALTS = 10_000
 
 
 def hot_keys(
@@ -53,7 +56,7 @@ def hot_keys(
     n = F.ceil((F.col("_m") * F.col("_f")) / F.lit(rows_per_task))
     return (
         m.join(f, key)
-        .select(key, F.least(n, F.col("_m")).cast("int").alias("_n_salts"))
+        .select(key, F.least(n, F.col("_m"), F.lit(MAX_SALTS)).cast("int").alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.col("_n_salts").desc())
         .limit(max_hot_keys)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkshelf.operators.dedup import unique_by_key
+from talkshelf.operators.client import cards_from_items, lines_from_cues
 from talkshelf.operators.joins import attach_children, attach_related, enrich_edges, join_details
 from talkshelf.operators.nesting import collect_images, collect_related, collect_tags, collect_transcript
 from talkshelf.operators.projection import promote_key
@@ -159,22 +160,27 @@ def document_rows(talks: DataFrame, details: DataFrame) -> DataFrame:
     return promote_key(join_details(talks.select("id"), details, ["interalId"]))
 
 
-def related_items(talks: DataFrame, details: DataFrame, images: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every element of every watch-next document's list as a flat row.
+def related_card_items(talks: DataFrame, details: DataFrame, images: DataFrame, edges: DataFrame) -> DataFrame:
+    """A card ``(_id, title, details, mainSpeaker, url)`` per element of every watch-next list.
 
     Equals exploding ``related_videos`` of each document, but joins the
-    document rows to the enriched edges directly, so no list is built and a
-    source with very many edges or document rows is spread over tasks.
+    document rows to the enriched edges directly, so no list is built, each
+    card is shaped once per edge, and a source with very many edges or
+    document rows is spread over tasks.
     """
     edges_e = enriched_edges(talks, details, images, edges).withColumnRenamed("internalId", "interalId")
-    return spread_join(edges_e, document_rows(talks, details), "interalId")
+    cards = cards_from_items(edges_e, "interalId")
+    joined = spread_join(cards, document_rows(talks, details), "interalId")
+    return joined.select("_id", "title", "details", "mainSpeaker", "url")
 
 
-def transcript_items(talks: DataFrame, details: DataFrame, cues: DataFrame) -> DataFrame:
-    """Every cue of every transcript document as a flat ``(_id, time, text)`` row.
+def transcript_line_items(talks: DataFrame, details: DataFrame, cues: DataFrame) -> DataFrame:
+    """Every cue of every transcript document as a timed line ``(_id, time, text, timecode)``.
 
     Joins the document rows to the cue table directly (no transcript is
-    built); a talk holding a large share of all cues is spread over tasks.
+    built), shaping each cue once before the join; a talk holding a large
+    share of all cues is spread over tasks.
     """
     rows = promote_key(join_details(talks.select("id"), details.select("id"), []))
-    return spread_join(cues.select(F.col("id").alias("_id"), "time", "text"), rows, "_id").select("_id", "time", "text")
+    lines = lines_from_cues(cues.select(F.col("id").alias("_id"), "time", "text"), "_id")
+    return spread_join(lines, rows, "_id").select("_id", "time", "text", "timecode")
