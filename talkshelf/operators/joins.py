@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkshelf.operators.skew import spread_join
+
 
 def join_details(talks: DataFrame, details: DataFrame, fields: list[str]) -> DataFrame:
     """Talk rows with ``fields`` of every details row of the same id.
@@ -32,6 +34,8 @@ def enrich_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
     publishedAt, url_images``). Title, speaker and duration stay those of
     the edge. A dangling edge keeps one row with the target fields null;
     repeated targets repeat the edge. The edge's own talk id is not used.
+    A very popular target (a large share of all edges point to it) is
+    spread over several tasks.
     """
     e = edges.select(
         "internalId",
@@ -43,7 +47,7 @@ def enrich_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
     t = targets.select(
         F.col("interalId").alias("related_id"), "url", "description", "publishedAt", "url_images"
     )
-    return e.join(t, "related_id", "left").select(
+    return spread_join(e, t, "related_id", how="left").select(
         "internalId", "related_id", "title", "speaker", "duration", "url", "description", "publishedAt", "url_images"
     )
 

@@ -71,6 +71,7 @@ def spread_join(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     few_weight: Column | None = None,
+    many_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join of ``many`` and ``few`` on ``key`` with hot keys spread over tasks.
 
@@ -80,10 +81,16 @@ def spread_join(
     storage, so a retried task deals the same rows to the same salts), and
     meets every ``few`` row of its key exactly once. Returns ``key``, the
     other columns of ``many``, then those of ``few``.
+
+    ``many_keys`` is an optional cheaper table with a ``key`` column whose
+    rows per key stand in for those of ``many`` when sizing the salts (for
+    example the raw edge table for enriched edges), so ``many`` is not
+    computed twice. The sizing only decides where work runs, never the result.
     """
     if how not in ("inner", "left"):
         raise ValueError("spread_join keeps every many row once: use inner or left")
-    hot = F.broadcast(hot_keys(many, few, key, rows_per_task, max_hot_keys, few_weight))
+    sizing = many if many_keys is None else many_keys.select(key)
+    hot = F.broadcast(hot_keys(sizing, few, key, rows_per_task, max_hot_keys, few_weight))
     salted_many = many.join(hot, key, "left").select(
         *many.columns,
         F.when(F.col("_n_salts").isNull(), F.lit(0))
