@@ -47,7 +47,7 @@ def enrich_edges(edges: DataFrame, targets: DataFrame) -> DataFrame:
     t = targets.select(
         F.col("interalId").alias("related_id"), "url", "description", "publishedAt", "url_images"
     )
-    return spread_join(e, t, "related_id", how="left").select(
+    return spread_join(e, t, "related_id", how="left", few_unique=True).select(
         "internalId", "related_id", "title", "speaker", "duration", "url", "description", "publishedAt", "url_images"
     )
 

@@ -38,7 +38,7 @@ MAX_SALTS = 10_000
 
 def hot_keys(
     many: DataFrame,
-    few: DataFrame,
+    few: DataFrame | None,
     key: str,
     rows_per_task: int,
     max_hot_keys: int,
@@ -48,15 +48,18 @@ def hot_keys(
 
     The output of a key is its ``many`` rows times its ``few`` rows, each
     ``few`` row counted ``few_weight`` times when given (for example the
-    size of an array that every joined row carries on).
+    size of an array that every joined row carries on). Without ``few``
+    every key counts one ``few`` row.
     """
     m = many.groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
-    weight = F.lit(1) if few_weight is None else F.greatest(F.coalesce(few_weight, F.lit(1)), F.lit(1))
-    f = few.groupBy(key).agg(F.sum(weight).alias("_f"))
+    if few is None:
+        sized = m.withColumn("_f", F.lit(1))
+    else:
+        weight = F.lit(1) if few_weight is None else F.greatest(F.coalesce(few_weight, F.lit(1)), F.lit(1))
+        sized = m.join(few.groupBy(key).agg(F.sum(weight).alias("_f")), key)
     n = F.ceil((F.col("_m") * F.col("_f")) / F.lit(rows_per_task))
     return (
-        m.join(f, key)
-        .select(key, F.least(n, F.col("_m"), F.lit(MAX_SALTS)).cast("int").alias("_n_salts"))
+        sized.select(key, F.least(n, F.col("_m"), F.lit(MAX_SALTS)).cast("int").alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.col("_n_salts").desc())
         .limit(max_hot_keys)
@@ -72,6 +75,7 @@ def spread_join(
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     few_weight: Column | None = None,
     many_keys: DataFrame | None = None,
+    few_unique: bool = False,
 ) -> DataFrame:
     """Equi-join of ``many`` and ``few`` on ``key`` with hot keys spread over tasks.
 
@@ -85,12 +89,14 @@ def spread_join(
     ``many_keys`` is an optional cheaper table with a ``key`` column whose
     rows per key stand in for those of ``many`` when sizing the salts (for
     example the raw edge table for enriched edges), so ``many`` is not
-    computed twice. The sizing only decides where work runs, never the result.
+    computed twice. ``few_unique`` says ``few`` holds about one row per key,
+    so salts are sized from ``many`` alone. The sizing only decides where
+    work runs, never the result.
     """
     if how not in ("inner", "left"):
         raise ValueError("spread_join keeps every many row once: use inner or left")
     sizing = many if many_keys is None else many_keys.select(key)
-    hot = F.broadcast(hot_keys(sizing, few, key, rows_per_task, max_hot_keys, few_weight))
+    hot = F.broadcast(hot_keys(sizing, None if few_unique else few, key, rows_per_task, max_hot_keys, few_weight))
     salted_many = many.join(hot, key, "left").select(
         *many.columns,
         F.when(F.col("_n_salts").isNull(), F.lit(0))
