@@ -11,7 +11,7 @@ from talkshelf.operators.dedup import first_per_slug
 from talkshelf.plans import documents as D
 from talkshelf.plans import harvest as H
 from talkshelf.plans.harvest_store import HarvestStore
-from talkshelf.schemas import HARVESTED_SLUGS_SCHEMA, TRANSCRIPT_DOCUMENT
+from talkshelf.schemas import TRANSCRIPT_DOCUMENT
 from talkshelf.sources.storage import run_folder
 
 LATEST_RESPONSES_SQL = R.LATEST_RESPONSES
@@ -72,7 +72,7 @@ FROM ("""
 def transcript_fetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The API request payload for every pending slug's chosen record."""
     t = Tables(spark, tables_dir)
-    return H.fetch_requests(H.work_list(t.details(), t.harvested_slugs()))
+    return H.transcript_requests(t.details(), t.harvested_slugs())
 
 
 HARVEST_TRANSCRIPTS_SQL = R.harvested_cues("harvested_slugs")
@@ -132,7 +132,6 @@ BUILD_TRANSCRIPTS_FROM_HARVEST_SQL = R.transcript_documents(
 def build_transcripts_from_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the transcript collection with cues harvested from stored responses."""
     t = Tables(spark, tables_dir)
-    nothing_attempted = spark.createDataFrame([], HARVESTED_SLUGS_SCHEMA)
-    cues = H.harvest(t.details(), t.responses(), nothing_attempted).cues
+    cues = H.harvest_transcripts(t.details(), t.responses())
     docs = D.build_transcripts(t.talks(), t.details(), t.images(), t.tags(), cues)
     return _store(spark, docs, "transcripts-from-harvest", TRANSCRIPT_DOCUMENT)

@@ -22,6 +22,11 @@ def join_details(talks: DataFrame, details: DataFrame, fields: list[str]) -> Dat
     return talks.join(details.select("id", *fields), "id", "left")
 
 
+def join_images_flat(rows: DataFrame, images: DataFrame) -> DataFrame:
+    """One row per row and image of its id (``url_image``); rows without images keep one row."""
+    return rows.join(images.select("id", F.col("url").alias("url_image")), "id", "left")
+
+
 def attach_children(parent: DataFrame, nested: DataFrame, key: str) -> DataFrame:
     """Add an already folded array by key; a parent without children gets null."""
     return parent.join(nested, key, "left")
@@ -58,6 +63,11 @@ def attach_related(talks: DataFrame, related: DataFrame) -> DataFrame:
     return talks.join(r, "interalId", "left")
 
 
+def pending_talks(details: DataFrame, done: DataFrame) -> DataFrame:
+    """Detail records whose slug has not been attempted yet."""
+    return pending(details, done, "slug")
+
+
 def pending(entries: DataFrame, done: DataFrame, key: str = "slug") -> DataFrame:
     """Entries whose ``key`` is not in ``done``; a null key matches a null in ``done``."""
     d = done.select(F.col(key).alias("_done"))

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from talkshelf.operators.dedup import unique_by_key
 from talkshelf.operators.client import cards_from_items, lines_from_cues
-from talkshelf.operators.joins import attach_children, attach_related, enrich_edges, join_details
+from talkshelf.operators.joins import (
+    attach_children,
+    attach_related,
+    enrich_edges,
+    join_details,
+    join_images_flat,
+)
 from talkshelf.operators.nesting import collect_images, collect_related, collect_tags, collect_transcript
 from talkshelf.operators.projection import promote_key
 from talkshelf.operators.skew import spread_join
@@ -89,8 +95,7 @@ def build_catalog(talks: DataFrame, details: DataFrame, images: DataFrame, tags:
 
     Images are joined flat, so a talk with several images has several rows.
     """
-    rows = talk_details(talks, details, CATALOG_DETAIL_FIELDS)
-    rows = rows.join(images.select("id", F.col("url").alias("url_image")), "id", "left")
+    rows = join_images_flat(talk_details(talks, details, CATALOG_DETAIL_FIELDS), images)
     rows = attach_children(rows, collect_tags(tags), "id")
     return promote_key(rows.select("id", *talk_columns(talks), *CATALOG_DETAIL_FIELDS, "url_image", "tags"))
 
@@ -102,8 +107,7 @@ def unique_catalog(talks: DataFrame, details: DataFrame, images: DataFrame, tags
     attached; tags depend on the id alone, so the result is one of the
     catalog rows of that id.
     """
-    rows = talk_details(talks, details, CATALOG_DETAIL_FIELDS)
-    rows = rows.join(images.select("id", F.col("url").alias("url_image")), "id", "left")
+    rows = join_images_flat(talk_details(talks, details, CATALOG_DETAIL_FIELDS), images)
     rows = rows.select("id", *talk_columns(talks), *CATALOG_DETAIL_FIELDS, "url_image")
     rows = unique_by_key(rows, "id", _order(rows, CATALOG_ORDER))
     rows = attach_children(rows, collect_tags(tags), "id")

@@ -101,6 +101,21 @@ def harvest_work(work: DataFrame, responses: DataFrame) -> Harvest:
     return Harvest(work=work, fetched=fetched)
 
 
+def harvest_transcripts(details: DataFrame, responses: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """``(id, internalId, time, text)`` harvested for every slug not in ``done``.
+
+    Without ``done`` every slug is pending.
+    """
+    if done is None:
+        done = details.sparkSession.createDataFrame([], "slug string")
+    return harvest(details, responses, done).cues
+
+
+def transcript_requests(details: DataFrame, done: DataFrame, language: str = "en") -> DataFrame:
+    """``(id, slug, interalId, payload)``: the fetch work list of the pending slugs."""
+    return fetch_requests(work_list(details, done), language)
+
+
 def updated_slugs(done: DataFrame, attempted: DataFrame) -> DataFrame:
     """The attempted-slug list after a run: old list plus this run's slugs, once each."""
     return done.select("slug").unionByName(attempted.select("slug")).distinct()
