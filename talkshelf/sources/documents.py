@@ -26,8 +26,10 @@ def write_documents(
     them, and no shuffle is added (a hot key cannot pile up in one task).
     With ``unique_by`` the collection keeps one document per key, the first
     by those columns. A collection with one document per key (``unique_by``,
-    or ``clustered`` for rows that are already unique) is range-partitioned
-    by key, so each key lives in exactly one file.
+    or ``clustered`` for rows that are already unique) is hash-partitioned
+    by key, so each key lives in exactly one file, sorted within it. Hash
+    rather than range partitioning: range bounds need a sampling pass that
+    would compute every document twice.
 
     ``format`` is any Spark data source: ``parquet`` (default), ``json`` for
     JSON Lines, or a document-database connector the user supplies with its
@@ -36,7 +38,7 @@ def write_documents(
     if unique_by is not None:
         df = unique_by_key(df, key, unique_by)
     if unique_by is not None or clustered:
-        df = df.repartitionByRange(F.col(key).asc_nulls_first())
+        df = df.repartition(key)
     df = df.sortWithinPartitions(F.col(key).asc_nulls_first())
     df.write.format(format).mode(mode).options(**options).save(path)
 
