@@ -1,7 +1,7 @@
 """Run one job from the command line and store its result.
 
-    spark-submit -m talkshelf build_watch_next /data/catalog /data/out/watch_next
     python -m talkshelf get_transcript /data/catalog /data/out/answers --format json
+    spark-submit --py-files talkshelf.zip talkshelf/__main__.py build_watch_next /data/catalog /data/out/wn
 
 The job reads the tables in the given folder; its result is written to the
 output path with the chosen format (Parquet by default). Spark settings,
