@@ -40,7 +40,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding one Parquet table per name")
     parser.add_argument("output", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (parquet, json, ...)")
-    parser.add_argument("--mode", default="errorifexists", help="save mode (overwrite, append, ...)")
+    parser.add_argument(
+        "--mode",
+        default="errorifexists",
+        choices=["errorifexists", "append", "ignore"],
+        help="what to do when the output exists; the command never replaces it",
+    )
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)

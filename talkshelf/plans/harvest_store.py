@@ -2,20 +2,21 @@
 
 Layout under the store's root::
 
-    work/v=<n>/    work list of run n: the chosen record per pending slug (Parquet)
-    cues/v=<n>/    cues harvested by run n (header CSV)
-    slugs/v=<n>/   attempted-slug list after run n (Parquet)
-
-A run reads the latest committed slug list, stores its work list once (the
-cue file and the new slug list are both derived from that stored list, so
-the details are not planned twice), writes its cues, and only then writes
-the next slug list. A stop before the slug list is written leaves
-the version uncommitted: the rerun plans the same work list and overwrites
-the same cue folder, so no slug is repeated and none is lost.
+    work/v=<n>/attempt=<a>/   work list of run n: the chosen record per pending slug
+    cues/v=<n>/attempt=<a>/   cues harvested by that attempt (header CSV)
+    slugs/v=<n>/              attempted-slug list after run n, naming its attempt
+
+Every attempt at run ``n`` writes into a new ``attempt`` folder, so nothing
+is ever overwritten or removed. The slug list of version ``n`` is written
+last and commits the run: it names the attempt whose cue files count. An
+attempt stopped before that commit is ignored; the rerun plans the same work
+list in a new attempt folder, so no slug is repeated and none is lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -24,6 +25,8 @@ from talkshelf.plans.harvest import Harvest, harvest_work, updated_slugs, work_l
 from talkshelf.schemas import CUES_SCHEMA, HARVESTED_SLUGS_SCHEMA
 from talkshelf.sources.csv import read_csv_multiline, write_csv
 
+FIRST_ATTEMPT = "start"
+
 
 class HarvestStore:
     """Versioned attempted-slug lists and cue files under ``root``."""
@@ -32,13 +35,18 @@ class HarvestStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def version(self) -> int:
-        """Latest committed version, or -1 before the first list is stored."""
+    def _committed(self) -> DataFrame | None:
         try:
-            stored = self.spark.read.parquet(f"{self.root}/slugs")
+            return self.spark.read.parquet(f"{self.root}/slugs")
         except AnalysisException:
+            return None
+
+    def version(self) -> int:
+        """Latest committed version, or -1 before the first list is stored."""
+        committed = self._committed()
+        if committed is None:
             return -1
-        v = stored.agg(F.max("v")).first()[0]
+        v = committed.agg(F.max("v")).first()[0]
         return -1 if v is None else int(v)
 
     def slugs(self, version: int | None = None) -> DataFrame:
@@ -46,35 +54,33 @@ class HarvestStore:
         v = self.version() if version is None else version
         if v < 0:
             return self.spark.createDataFrame([], HARVESTED_SLUGS_SCHEMA)
-        return self.spark.read.schema(HARVESTED_SLUGS_SCHEMA).parquet(f"{self.root}/slugs/v={v}")
+        return self.spark.read.parquet(f"{self.root}/slugs/v={v}").select("slug")
 
     def start(self, harvested: DataFrame) -> None:
         """Store an existing attempted-slug list as the first version."""
-        harvested.select("slug").write.mode("overwrite").parquet(f"{self.root}/slugs/v=0")
+        harvested.select("slug", F.lit(FIRST_ATTEMPT).alias("attempt")).write.parquet(f"{self.root}/slugs/v=0")
 
     def cues(self) -> DataFrame:
         """All cues written by committed runs, read back from their CSV files."""
-        v = self.version()
-        paths = [f"{self.root}/cues/v={n}" for n in range(1, v + 1)]
-        existing = []
-        for p in paths:
-            try:
-                read_csv_multiline(self.spark, p).limit(0).columns
-                existing.append(p)
-            except AnalysisException:
-                continue
-        if not existing:
+        committed = self._committed()
+        if committed is None:
+            return self.spark.createDataFrame([], CUES_SCHEMA)
+        runs = committed.where(F.col("v") > 0).select("v", "attempt").distinct().collect()
+        paths = [f"{self.root}/cues/v={r.v}/attempt={r.attempt}" for r in runs]
+        if not paths:
             return self.spark.createDataFrame([], CUES_SCHEMA)
-        return read_csv_multiline(self.spark, existing)
+        return read_csv_multiline(self.spark, paths).select(*CUES_SCHEMA.fieldNames())
 
     def run(self, details: DataFrame, responses: DataFrame) -> Harvest:
         """Harvest every pending slug, write its cues, then commit the new slug list."""
         current = self.version()
         done = self.slugs(current)
         nxt = current + 1
-        work_path = f"{self.root}/work/v={nxt}"
-        work_list(details, done).write.mode("overwrite").parquet(work_path)
+        attempt = uuid.uuid4().hex
+        work_path = f"{self.root}/work/v={nxt}/attempt={attempt}"
+        work_list(details, done).write.parquet(work_path)
         planned = harvest_work(self.spark.read.parquet(work_path), responses)
-        write_csv(planned.cues, f"{self.root}/cues/v={nxt}")
-        updated_slugs(done, planned.attempted).write.mode("overwrite").parquet(f"{self.root}/slugs/v={nxt}")
+        write_csv(planned.cues, f"{self.root}/cues/v={nxt}/attempt={attempt}")
+        commit = updated_slugs(done, planned.attempted).withColumn("attempt", F.lit(attempt))
+        commit.write.parquet(f"{self.root}/slugs/v={nxt}")
         return planned

@@ -38,7 +38,7 @@ def read_csv_multiline(spark: SparkSession, path: str, **options: str) -> DataFr
     return read_csv_quoted(spark, path, multiLine="true", **options)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> None:
     """Write header CSV part files that ``read_csv_multiline`` reads back unchanged.
 
     Quotes are doubled, surrounding spaces are kept and no index column is

@@ -13,7 +13,7 @@ def write_documents(
     df: DataFrame,
     path: str,
     format: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     key: str = "_id",
     unique_by: list[str] | None = None,
     clustered: bool = False,

@@ -15,7 +15,7 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite", keep_nulls: bool = True) -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists", keep_nulls: bool = True) -> None:
     """Write one JSON object per line; line breaks inside values are escaped."""
     df.write.mode(mode).option("ignoreNullFields", "false" if keep_nulls else "true").json(path)
 

@@ -4,16 +4,19 @@ A streaming aggregate keeps, per internal id, the greatest
 ``(fetched_at, body)`` seen so far, so arrival order and exact repeats do not
 matter. In update mode each micro-batch emits the ids whose state it
 touched; ``foreachBatch`` writes their cues, or one marker row for an id whose
-latest response has no cues, into a folder named after the batch id. A
-batch that is run again after a failure overwrites the same folder, so
-writes are idempotent, and the checkpoint makes a restart resume after the
-last committed batch.
+latest response has no cues, into a new attempt folder of that batch, then
+records the attempt in a commit table. A batch run again after a failure
+writes a new attempt and nothing is overwritten; since a replayed batch has
+the same content, readers use one committed attempt per batch. The
+checkpoint makes a restart resume after the last batch the stream committed.
 
-The current cue table is the rows of each id's newest batch folder.
+The current cue table is the rows of each id's newest committed batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,7 +52,10 @@ def start_harvest_stream(
     out = output_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        cue_rows(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        cue_rows(batch).write.parquet(f"{out}/cues/batch={batch_id}/attempt={attempt}")
+        commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
+        commit.write.parquet(f"{out}/commits/batch={batch_id}/attempt={attempt}")
 
     writer = (
         latest_per_video(responses)
@@ -64,9 +70,13 @@ def start_harvest_stream(
 
 def current_cues(spark: SparkSession, output_path: str) -> DataFrame:
     """``(interalId, time, text)``: the cues of each id's latest response so far."""
+    out = output_path.rstrip("/")
     try:
-        written = spark.read.parquet(output_path)
+        commits = spark.read.parquet(f"{out}/commits").select("batch", "attempt")
+        written = spark.read.parquet(f"{out}/cues")
     except AnalysisException:
         return spark.createDataFrame([], "interalId string, time string, text string")
-    newest = written.groupBy("interalId").agg(F.max("batch").alias("batch"))
-    return written.join(newest, ["interalId", "batch"]).where("is_cue").select("interalId", "time", "text")
+    chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    committed = written.join(chosen, ["batch", "attempt"])
+    newest = committed.groupBy("interalId").agg(F.max("batch").alias("batch"))
+    return committed.join(newest, ["interalId", "batch"]).where("is_cue").select("interalId", "time", "text")

@@ -62,7 +62,7 @@ def test_rerun_after_a_stop_repeats_and_loses_nothing(spark, inputs, scratch):
     planned = harvest(details, responses, store.slugs())
     from talkshelf.sources.csv import write_csv
 
-    write_csv(planned.cues, scratch + "/cues/v=1")
+    write_csv(planned.cues, scratch + "/cues/v=1/attempt=stopped")
     assert store.version() == 0
     store.run(details, responses)
     assert store.version() == 1
