@@ -76,14 +76,18 @@ def spread_join(
     few_weight: Column | None = None,
     many_keys: DataFrame | None = None,
     few_unique: bool = False,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Equi-join of ``many`` and ``few`` on ``key`` with hot keys spread over tasks.
 
     ``many`` is the side with more rows per hot key; ``how`` is ``inner`` or
-    ``left`` (every ``many`` row kept). Each ``many`` row gets one salt, from
-    its position in the input (stable when ``many`` is read straight from
-    storage, so a retried task deals the same rows to the same salts), and
-    meets every ``few`` row of its key exactly once. Returns ``key``, the
+    ``left`` (every ``many`` row kept). Each ``many`` row gets one salt and
+    meets every ``few`` row of its key exactly once. A recomputed task must
+    deal the same rows to the same salts, so the salt is either the row's
+    position in its input (the default: stable when ``many`` is read straight
+    from storage, and it spreads even identical rows) or, with ``salt_by``, a
+    hash of those columns (stable after a shuffle too, where row order within
+    a task can change between attempts). Returns ``key``, the
     other columns of ``many``, then those of ``few``.
 
     ``many_keys`` is an optional cheaper table with a ``key`` column whose
@@ -97,10 +101,11 @@ def spread_join(
         raise ValueError("spread_join keeps every many row once: use inner or left")
     sizing = many if many_keys is None else many_keys.select(key)
     hot = F.broadcast(hot_keys(sizing, None if few_unique else few, key, rows_per_task, max_hot_keys, few_weight))
+    deal = F.monotonically_increasing_id() if salt_by is None else F.xxhash64(*salt_by)
     salted_many = many.join(hot, key, "left").select(
         *many.columns,
         F.when(F.col("_n_salts").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("_n_salts")))
+        .otherwise(F.pmod(deal, F.col("_n_salts")))
         .cast("int")
         .alias("_salt"),
     )

@@ -175,7 +175,7 @@ def related_card_items(talks: DataFrame, details: DataFrame, images: DataFrame,
     edges_e = enriched_edges(talks, details, images, edges).withColumnRenamed("internalId", "interalId")
     cards = cards_from_items(edges_e, "interalId")
     sources = edges.select(F.col("internalId").alias("interalId"))
-    joined = spread_join(cards, document_rows(talks, details), "interalId", many_keys=sources)
+    joined = spread_join(cards, document_rows(talks, details), "interalId", many_keys=sources, salt_by=cards.columns)
     return joined.select("_id", "title", "details", "mainSpeaker", "url")
 
 
