@@ -139,3 +139,18 @@ def test_lookup_reads_only_what_it_declares(spark, cat, scratch):
     # Only the key and the one array are read; the document's own title and url are not.
     assert read_schema.startswith("struct<_id:string,related_videos:array<struct<title:string,")
     assert [r._id for r in hit.collect()] == ["1"]
+
+
+def test_flat_views_equal_exploding_the_documents(spark):
+    from talkshelf.jobs.tables import Tables
+    from talkshelf.operators.client import related_cards, transcript_lines
+
+    t = Tables(spark, data_dir("odd"))
+    wn = D.build_watch_next(t.talks(), t.details(), t.images(), t.tags(), t.edges())
+    exploded = related_cards(wn, "_id")
+    flat = D.related_card_items(t.talks(), t.details(), t.images(), t.edges())
+    assert sorted(map(str, exploded.collect())) == sorted(map(str, flat.collect()))
+    tr = D.build_transcripts(t.talks(), t.details(), t.images(), t.tags(), t.cues())
+    exploded_lines = transcript_lines(tr, "_id")
+    flat_lines = D.transcript_line_items(t.talks(), t.details(), t.cues())
+    assert sorted(map(str, exploded_lines.collect())) == sorted(map(str, flat_lines.collect()))
