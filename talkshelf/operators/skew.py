@@ -58,6 +58,10 @@ def hot_keys(
         weight = F.lit(1) if few_weight is None else F.greatest(F.coalesce(few_weight, F.lit(1)), F.lit(1))
         sized = m.join(few.groupBy(key).agg(F.sum(weight).alias("_f")), key)
     n = F.ceil((F.col("_m") * F.col("_f")) / F.lit(rows_per_task))
+    if few_weight is not None:
+        # Heavy few rows: one task copies them once per salt while each salt
+        # produces _m / n heavy results; about sqrt(_m) salts balances both.
+        n = F.least(n, F.ceil(F.sqrt(F.col("_m"))))
     return (
         sized.select(key, F.least(n, F.col("_m"), F.lit(MAX_SALTS)).cast("int").alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
