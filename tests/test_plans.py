@@ -154,3 +154,16 @@ def test_flat_views_equal_exploding_the_documents(spark):
     exploded_lines = transcript_lines(tr, "_id")
     flat_lines = D.transcript_line_items(t.talks(), t.details(), t.cues())
     assert sorted(map(str, exploded_lines.collect())) == sorted(map(str, flat_lines.collect()))
+
+
+def test_request_parse_runs_once_per_request(spark):
+    # Filters on parsed fields must stay above the de-duplication, or the
+    # optimizer copies the JSON parse into them once per reference.
+    from talkshelf.jobs.tables import Tables
+    from talkshelf.plans import lookups as L
+
+    t = Tables(spark, data_dir("sf0.001"))
+    parsed = L.parse_requests(t.requests()).where(F.col("route") == L.TRANSCRIPT_ROUTE)
+    matched = L.matched_requests(parsed, t.talks().select(F.col("id").alias("_id")))
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1

@@ -108,3 +108,19 @@ def test_json_lines_one_document_per_line(spark, scratch):
     assert len(lines) == 2 and all("\n" not in line for line in lines)
     parsed = {d["_id"]: d for d in map(json.loads, lines)}
     assert parsed["1"] == {"_id": "1", "t": "a\nb", "a": ["x"]} and parsed["2"].get("a") is None
+
+
+def test_writers_never_replace_an_existing_path(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    df = spark.createDataFrame([("1", "a")], "id string, t string")
+    write_csv(df, scratch + "/keep")
+    before = sorted(os.listdir(scratch + "/keep"))
+    for write in (write_csv, write_json_lines, write_documents):
+        try:
+            write(df.withColumnRenamed("id", "_id"), scratch + "/keep")
+        except AnalysisException:
+            pass
+        else:
+            raise AssertionError(f"{write.__name__} replaced an existing path")
+    assert sorted(os.listdir(scratch + "/keep")) == before
