@@ -24,7 +24,12 @@ from talkshelf.sources.json import read_json_lines_text, write_json_lines
 from talkshelf.sources.storage import run_folder
 
 
-def _store(spark: SparkSession, docs: DataFrame, job: str, schema, **kwargs) -> DataFrame:
+def store_documents(spark: SparkSession, docs: DataFrame, job: str, schema, **kwargs) -> DataFrame:
+    """Write ``docs`` as a collection in a new folder of this run; return it read back by ``schema``.
+
+    Reading back cuts the lineage: later actions read the stored files
+    instead of rebuilding the documents.
+    """
     path = run_folder(spark, job)
     write_documents(docs, path, **kwargs)
     return read_documents(spark, path, schema)
@@ -105,7 +110,7 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     talks = t.talks()
     report_talk_keys(talks)
     docs = D.build_catalog(talks, t.details(), t.images(), t.tags())
-    return _store(spark, docs, "catalog", CATALOG_DOCUMENT)
+    return store_documents(spark, docs, "catalog", CATALOG_DOCUMENT)
 
 
 UNIQUE_CATALOG_DOCUMENTS_SQL = """
@@ -123,7 +128,7 @@ def unique_catalog_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the catalog with one document per ``_id``, range-partitioned by key."""
     t = Tables(spark, tables_dir)
     docs = D.unique_catalog(t.talks(), t.details(), t.images(), t.tags())
-    return _store(spark, docs, "catalog-unique", CATALOG_DOCUMENT, clustered=True)
+    return store_documents(spark, docs, "catalog-unique", CATALOG_DOCUMENT, clustered=True)
 
 
 BUILD_WATCH_NEXT_SQL = R.WATCH_NEXT_DOCUMENTS
@@ -138,7 +143,7 @@ def build_watch_next(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the watch-next collection: one document per talk and details row."""
     t = Tables(spark, tables_dir)
     report_talk_keys(t.talks())
-    return _store(spark, watch_next_documents(t), "watch-next", WATCH_NEXT_DOCUMENT)
+    return store_documents(spark, watch_next_documents(t), "watch-next", WATCH_NEXT_DOCUMENT)
 
 
 BUILD_TRANSCRIPTS_SQL = R.TRANSCRIPT_DOCUMENTS
@@ -149,7 +154,7 @@ def build_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     report_talk_keys(t.talks())
     docs = D.build_transcripts(t.talks(), t.details(), t.images(), t.tags(), t.cues())
-    return _store(spark, docs, "transcripts", TRANSCRIPT_DOCUMENT)
+    return store_documents(spark, docs, "transcripts", TRANSCRIPT_DOCUMENT)
 
 
 BUILD_FULL_TALK_DOCUMENTS_SQL = """
@@ -162,7 +167,7 @@ def build_full_talk_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     """Build and store one collection with the watch-next fields and the transcript."""
     t = Tables(spark, tables_dir)
     docs = D.build_full_documents(t.talks(), t.details(), t.images(), t.tags(), t.edges(), t.cues())
-    return _store(spark, docs, "full-documents", FULL_DOCUMENT)
+    return store_documents(spark, docs, "full-documents", FULL_DOCUMENT)
 
 
 RELOAD_DOCUMENTS_PARTIAL_SQL = """
@@ -172,7 +177,7 @@ SELECT _id, title, url, related_videos FROM (""" + R.WATCH_NEXT_DOCUMENTS + """)
 def reload_documents_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the watch-next collection, then read it back through the lookups' partial schema."""
     t = Tables(spark, tables_dir)
-    return _store(spark, watch_next_documents(t), "watch-next-partial", WATCH_NEXT_LOOKUP)
+    return store_documents(spark, watch_next_documents(t), "watch-next-partial", WATCH_NEXT_LOOKUP)
 
 
 def export_watch_next_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:

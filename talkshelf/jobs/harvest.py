@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talkshelf.jobs import reference_sql as R
-from talkshelf.jobs.collections import _store
+from talkshelf.jobs.collections import store_documents
 from talkshelf.jobs.tables import Tables
 from talkshelf.operators.dedup import first_per_slug
 from talkshelf.plans import documents as D
@@ -134,4 +134,4 @@ def build_transcripts_from_harvest(spark: SparkSession, tables_dir: str) -> Data
     t = Tables(spark, tables_dir)
     cues = H.harvest_transcripts(t.details(), t.responses())
     docs = D.build_transcripts(t.talks(), t.details(), t.images(), t.tags(), cues)
-    return _store(spark, docs, "transcripts-from-harvest", TRANSCRIPT_DOCUMENT)
+    return store_documents(spark, docs, "transcripts-from-harvest", TRANSCRIPT_DOCUMENT)

@@ -74,15 +74,21 @@ def related_per_source(talks: DataFrame, details: DataFrame, images: DataFrame,
     return collect_related(enriched_edges(talks, details, images, edges))
 
 
-def _document(rows: DataFrame, talks: DataFrame, images, tags, edges, cues, details, related=None) -> DataFrame:
-    """Attach the requested arrays to talk/detail rows and promote the key."""
+def _document(
+    rows: DataFrame,
+    talks: DataFrame,
+    images: DataFrame,
+    tags: DataFrame,
+    edges: DataFrame | None,
+    cues: DataFrame | None,
+    details: DataFrame,
+) -> DataFrame:
+    """Attach image and tag lists, and the related list or transcript when asked, to talk/detail rows."""
     columns = ["id", *talk_columns(talks), *DOCUMENT_DETAIL_FIELDS, "url_images", "tags"]
     docs = attach_children(rows, collect_images(images), "id")
     docs = attach_children(docs, collect_tags(tags), "id")
     if edges is not None:
-        if related is None:
-            related = related_per_source(talks, details, images, edges)
-        docs = attach_related(docs, related)
+        docs = attach_related(docs, related_per_source(talks, details, images, edges))
         columns.append("related_videos")
     if cues is not None:
         docs = attach_children(docs, collect_transcript(cues), "id")
