@@ -167,3 +167,17 @@ def test_request_parse_runs_once_per_request(spark):
     matched = L.matched_requests(parsed, t.talks().select(F.col("id").alias("_id")))
     plan = matched._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+@pytest.mark.parametrize("job", [lookups.transcript_timed_lines, lookups.watch_next_cards, collections.related_cards])
+def test_results_do_not_depend_on_shuffle_partitions(spark, job):
+    tables = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = sorted(map(str, job(spark, tables).collect()))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(map(str, job(spark, tables).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
