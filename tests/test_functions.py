@@ -50,6 +50,7 @@ def test_plain_integer_and_time_order(spark):
     assert integers == ["7", "0900", "900", "10000", "99999999999999999999999"]
 
 
+# Made-up request bodies for the test only, deliberately broken ones included:
 # (body, expected id, page, doc_per_page, error)
 REQUESTS = [
     ('{"id":"1"}', "1", 1, 10, None),
@@ -142,6 +143,7 @@ def test_fetch_payload(spark):
     assert "time text" in " ".join(query.split())
 
 
+# Made-up, deliberately cut-off JSON bodies.
 @pytest.mark.parametrize("bad", ["{", "[1,", "nul"])
 def test_bad_json_is_invalid_not_an_error(spark, bad):
     df = spark.createDataFrame([(bad,)], "body string")
