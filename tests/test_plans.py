@@ -181,3 +181,13 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_document_page_past_the_end_is_empty(spark):
+    df = spark.createDataFrame([("b",), (None,), ("a",)], "_id string")
+    order = [F.col("_id").asc_nulls_first()]
+    assert [r._id for r in paginate(df, order, page=1, doc_per_page=2).collect()] == [None, "a"]
+    assert [r._id for r in paginate(df, order, page=2, doc_per_page=2).collect()] == ["b"]
+    assert paginate(df, order, page=5, doc_per_page=2).count() == 0
+    with pytest.raises(ValueError):
+        paginate(df, order, page=0)
