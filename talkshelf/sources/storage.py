@@ -17,21 +17,20 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    Only a local session without that setting gets a folder of its own,
-    which is then registered as the checkpoint folder; a cluster session
-    without it is an error, because a machine-local folder would not be
-    visible to the executors.
+    That is ``spark.checkpoint.dir``, or the folder set on the running
+    context with ``setCheckpointDir``. Only a local session without either
+    gets a folder of its own, registered as its checkpoint folder; a cluster
+    session without one is an error, because a machine-local folder would
+    not be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="talkshelf-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="talkshelf-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
