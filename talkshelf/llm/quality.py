@@ -16,8 +16,10 @@ from talkshelf.llm.words import mixed, slices, text_buffers, word_hashes, word_w
 
 #: Weights of the model; n-grams are hashed to them.
 WEIGHTS = 1 << 18
-#: Learners that each see a part of the training rows; their weights are averaged.
+#: Most learners that each see a part of the training rows; their weights are averaged.
 LEARNERS = 8
+#: Training rows that a learner sees at least, if there are so many.
+ROWS_PER_LEARNER = 2000
 #: Factor on the frequencies of n-grams, so that weights stay small.
 SCALE = 16.0
 
@@ -98,7 +100,7 @@ def trained(docs: DataFrame, max_docs: int = 16_000, passes: int = 3, id_column:
     """Fit a model on ``text`` and ``label`` (0 or 1) of ``docs``.
 
     At most about ``max_docs`` rows are used, drawn by a hash of the id.
-    They are dealt to ``LEARNERS`` tasks, whose weights are averaged. Rows
+    They are dealt to up to ``LEARNERS`` tasks, whose weights are averaged. Rows
     without text or label are left out; without any rows every score is 0.5.
     """
     docs = docs.where("text is not null and label is not null")
@@ -106,7 +108,8 @@ def trained(docs: DataFrame, max_docs: int = 16_000, passes: int = 3, id_column:
     if not total:
         return QualityModel(np.zeros(WEIGHTS, np.float32), 0.0)
     drawn = unit_hash("quality", F.col(id_column))
-    part = F.floor(unit_hash("learner", F.col(id_column)) * LEARNERS)
+    learners = max(1, min(LEARNERS, min(total, max_docs) // ROWS_PER_LEARNER))
+    part = F.floor(unit_hash("learner", F.col(id_column)) * learners)
     sample = docs.where(drawn < max_docs / total).select(part.alias("part"), F.col(id_column).alias("id"), "text", F.col("label").cast("double").alias("label"))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
@@ -120,10 +123,10 @@ def trained(docs: DataFrame, max_docs: int = 16_000, passes: int = 3, id_column:
         used = np.flatnonzero(weights)
         return pd.DataFrame({"feature": used, "weight": weights[used], "part": rows["part"].iloc[0]})
 
-    learners = sample.groupBy("part").applyInPandas(fit, "feature long, weight double, part long")
-    found = learners.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow().to_pandas()
+    fitted = sample.groupBy("part").applyInPandas(fit, "feature long, weight double, part long")
+    found = fitted.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow().to_pandas()
     weights = np.zeros(WEIGHTS + 1)
-    weights[found["feature"]] = found["weight"] / min(LEARNERS, total)
+    weights[found["feature"]] = found["weight"] / learners
     return QualityModel(weights[:-1].astype(np.float32), float(weights[-1]))
 
 
