@@ -29,9 +29,9 @@ def is_plain_integer(time: Column | str) -> Column:
 
 
 def milliseconds(time: Column | str) -> Column:
-    """The time as a long when it is a plain integer that fits, else null."""
+    """The time as a whole number of up to 38 digits when it is a plain integer, else null."""
     t = _col(time)
-    return F.when(is_plain_integer(t), t.try_cast("bigint"))
+    return F.when(is_plain_integer(t), t.try_cast("decimal(38,0)"))
 
 
 def time_order_key(time: Column | str) -> Column:
@@ -53,9 +53,9 @@ def timecode(time: Column | str) -> Column:
     at 60 (6000000 gives ``100:00``); seconds are ``(ms div 1000) mod 60``.
     """
     ms = milliseconds(time)
-    minutes = (ms - F.pmod(ms, F.lit(60000))) / F.lit(60000)
-    seconds = F.pmod(ms, F.lit(60000)) / F.lit(1000)
-    minutes_text = minutes.cast("bigint").cast("string")
+    minutes = F.floor(ms / F.lit(60000))
+    seconds = (ms % F.lit(60000)).cast("int") / F.lit(1000)
+    minutes_text = minutes.cast("string")
     seconds_text = F.floor(seconds).cast("string")
     return F.when(
         ms.isNotNull(),

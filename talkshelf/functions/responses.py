@@ -13,25 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RESPONSE_BODY = (
-    "array<struct<data:struct<translation:struct<"
-    "paragraphs:array<struct<cues:array<struct<time:string,text:string>>>>>>>>"
+from talkshelf.functions.json_text import is_json, plain_number
+
+RESPONSE_ELEMENT = (
+    "data struct<translation:struct<"
+    "paragraphs:array<struct<cues:array<struct<time:string,text:string>>>>>>"
 )
 
 
 def parse_response(body: Column) -> Column:
-    """The body as a typed array; null for text that is not a JSON array of that shape.
+    """The first element of the body, typed; null unless the body is a valid JSON array.
 
-    A cue's JSON number lands in the string ``time`` as its decimal digits.
-    Only a JSON array qualifies: the JSON reader would otherwise take a lone
-    object as a one-element array.
+    Only the first element has to have the shape of a transcript. A cue's JSON
+    number lands in the string ``time``.
     """
-    return F.when(body.rlike(r"\A\s*\["), F.from_json(body, RESPONSE_BODY))
+    is_array = body.rlike(r"\A\s*\[") & is_json(body)
+    return F.when(is_array, F.from_json(F.get_json_object(body, "$[0]"), RESPONSE_ELEMENT))
 
 
 def paragraphs(parsed: Column) -> Column:
-    """Paragraphs of the first element; ``get`` gives null for ``[]`` instead of failing."""
-    return F.get(parsed, 0)["data"]["translation"]["paragraphs"]
+    """Paragraphs of the first element; null if it has none."""
+    return parsed["data"]["translation"]["paragraphs"]
 
 
 def is_usable(parsed: Column) -> Column:
@@ -40,9 +42,15 @@ def is_usable(parsed: Column) -> Column:
 
 
 def cues(parsed: Column) -> Column:
-    """All cues of a usable body in order, paragraph boundaries dropped; null otherwise."""
+    """All cues of a usable body in order, paragraph boundaries dropped; null otherwise.
+
+    Times are written in plain decimal digits: ``1e3`` in the body gives ``1000``.
+    """
     paras = paragraphs(parsed)
-    return F.when(
-        is_usable(parsed),
-        F.flatten(F.transform(paras, lambda p: F.coalesce(p["cues"], F.array().cast("array<struct<time:string,text:string>>")))),
-    )
+    found = F.flatten(F.transform(paras, lambda p: F.coalesce(p["cues"], F.array().cast("array<struct<time:string,text:string>>"))))
+    return F.when(is_usable(parsed), F.transform(found, lambda cue: F.struct(whole_time(cue["time"]).alias("time"), cue["text"].alias("text"))))
+
+
+def whole_time(time: Column) -> Column:
+    """A number's text without exponent and without zeros after the point."""
+    return F.regexp_replace(plain_number(time), r"\A(-?[0-9]+)\.0+\z", "$1")

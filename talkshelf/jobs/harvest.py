@@ -78,16 +78,23 @@ def transcript_fetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame
 HARVEST_TRANSCRIPTS_SQL = R.harvested_cues("harvested_slugs")
 
 
-def harvest_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _harvest_store(spark: SparkSession, t: Tables, path: str | None) -> HarvestStore:
+    """The store at ``path``, or a new one; a new store starts from the table of attempted slugs."""
+    store = HarvestStore(spark, path or run_folder(spark, "harvest"))
+    if store.version() < 0:
+        store.start(t.harvested_slugs())
+    return store
+
+
+def harvest_transcripts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Harvest cues for every pending slug into a resumable store; return this run's cues.
 
     The store starts from the table of slugs already attempted, writes the
-    cues as header CSV files, then commits the extended slug list.
+    cues as header CSV files, then commits the slugs it attempted. Called
+    again with the same ``store`` folder, it harvests only what is new.
     """
     t = Tables(spark, tables_dir)
-    store = HarvestStore(spark, run_folder(spark, "harvest"))
-    store.start(t.harvested_slugs())
-    return store.run(t.details(), t.responses()).cues
+    return _harvest_store(spark, t, store).run(t.details(), t.responses()).cues
 
 
 UPDATED_HARVESTED_SLUGS_SQL = """
@@ -97,13 +104,12 @@ SELECT DISTINCT slug FROM (
   SELECT slug FROM (""" + R.work_list("harvested_slugs") + """))"""
 
 
-def updated_harvested_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run a harvest and return the attempted-slug list it commits."""
+def updated_harvested_slugs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Run a harvest, in the ``store`` folder if given, and return all slugs attempted so far."""
     t = Tables(spark, tables_dir)
-    store = HarvestStore(spark, run_folder(spark, "harvest"))
-    store.start(t.harvested_slugs())
-    store.run(t.details(), t.responses())
-    return store.slugs()
+    harvests = _harvest_store(spark, t, store)
+    harvests.run(t.details(), t.responses())
+    return harvests.slugs()
 
 
 HARVEST_MISSES_SQL = """

@@ -48,15 +48,16 @@ def hot_keys(
 
     The output of a key is its ``many`` rows times its ``few`` rows, each
     ``few`` row counted ``few_weight`` times when given (for example the
-    size of an array that every joined row carries on). Without ``few``
-    every key counts one ``few`` row.
+    size of an array that every joined row carries on). A key without ``few``
+    rows counts as one, since a left join keeps its rows. Equally hot keys are
+    ranked by key, so both sides of a join get the same list.
     """
     m = many.groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
     if few is None:
         sized = m.withColumn("_f", F.lit(1))
     else:
         weight = F.lit(1) if few_weight is None else F.greatest(F.coalesce(few_weight, F.lit(1)), F.lit(1))
-        sized = m.join(few.groupBy(key).agg(F.sum(weight).alias("_f")), key)
+        sized = m.join(few.groupBy(key).agg(F.sum(weight).alias("_f")), key, "left").withColumn("_f", F.coalesce("_f", F.lit(1)))
     n = F.ceil((F.col("_m") * F.col("_f")) / F.lit(rows_per_task))
     if few_weight is not None:
         # Heavy few rows: one task copies them once per salt while each salt
@@ -65,7 +66,7 @@ def hot_keys(
     return (
         sized.select(key, F.least(n, F.col("_m"), F.lit(MAX_SALTS)).cast("int").alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
-        .orderBy(F.col("_n_salts").desc())
+        .orderBy(F.col("_n_salts").desc(), key)
         .limit(max_hot_keys)
     )
 

@@ -91,8 +91,12 @@ def harvest(details: DataFrame, responses: DataFrame, done: DataFrame) -> Harves
 
 
 def harvest_work(work: DataFrame, responses: DataFrame) -> Harvest:
-    """Plan a harvest of a work list ``(slug, id, interalId, n_records)``."""
-    latest = latest_responses(responses).select(
+    """Plan a harvest of a work list ``(slug, id, interalId, n_records)``.
+
+    Responses of other ids are left out before any is grouped or parsed.
+    """
+    wanted = responses.join(work.select("interalId"), "interalId", "left_semi").select(*responses.columns)
+    latest = latest_responses(wanted).select(
         "interalId", F.lit(True).alias("_has_response"), parse_response(F.col("body")).alias("_parsed")
     )
     fetched = work.join(latest, "interalId", "left").select(

@@ -148,3 +148,21 @@ def test_fetch_payload(spark):
 def test_bad_json_is_invalid_not_an_error(spark, bad):
     df = spark.createDataFrame([(bad,)], "body string")
     assert with_parsed_request(df, "body").first().error == "invalid"
+
+
+def test_repeated_keys_text_after_json_and_exponents(spark):
+    # Made-up request bodies.
+    bodies = ['{"id":"5"} x', '{"id":"5","x":1,"x":2}', '{"id":"4","id":"5"}', '{"id":1e7}', '{"id":"5","page":1e7}', '[{"id":"5"}]', '"5"', "{\"id\":\"5\""]
+    rows = with_parsed_request(one_column(spark, bodies, "body").withColumn("n", F.monotonically_increasing_id())).orderBy("n").collect()
+    assert [(r.id, r.page, r.error) for r in rows] == [
+        (None, None, "invalid"), ("5", 1, None), ("5", 1, None), ("10000000", 1, None), ("5", 10_000_000, None),
+        (None, None, "missing id"), (None, None, "missing id"), (None, None, "invalid"),
+    ]
+
+
+def test_only_the_first_response_element_counts(spark):
+    # Made-up response bodies.
+    good = '{"data":{"translation":{"paragraphs":[{"cues":[{"time":1e3,"text":"a"}]}]}}}'
+    rows = one_column(spark, [f"[{good}]", f'[{good},"err"]', f"[{good}] x", f"[{good}", f'["err",{good}]'], "body")
+    found = [r[0] for r in rows.select(cues(parse_response(F.col("body")))).collect()]
+    assert [x and [tuple(c) for c in x] for x in found] == [[("1000", "a")], [("1000", "a")], None, None, None]

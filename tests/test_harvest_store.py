@@ -80,3 +80,24 @@ def test_two_resumed_halves_equal_one_run(spark, inputs, scratch):
     halves.run(details, responses)
     assert bag(halves.cues().collect()) == bag(whole.cues().collect())
     assert bag(halves.slugs().collect()) == bag(whole.slugs().collect())
+
+
+def test_first_harvest_of_all(spark, inputs, scratch):
+    details, responses, done = inputs
+    started, plain = HarvestStore(spark, scratch + "/started"), HarvestStore(spark, scratch + "/plain")
+    started.start(done.limit(0))
+    assert started.version() == 0 and plain.version() == -1
+    for store in (started, plain):
+        cues = store.run(details, responses).cues
+        assert cues.count() == 4 and bag(store.cues().collect()) == bag(cues.collect())
+        assert store.slugs().count() == 6
+
+
+def test_a_stop_while_committing_does_not_block_the_store(spark, inputs, scratch):
+    details, responses, done = inputs
+    store = HarvestStore(spark, scratch)
+    store.start(done)
+    # Made up for the test: slugs that a stopped attempt left without a commit record.
+    done.selectExpr("'alpha' AS slug").write.parquet(scratch + "/slugs/v=1/attempt=stopped")
+    cues = store.run(details, responses).cues
+    assert store.version() == 1 and bag(store.cues().collect()) == bag(cues.collect()) and cues.count() == 4

@@ -166,7 +166,7 @@ def test_request_parse_runs_once_per_request(spark):
     parsed = L.parse_requests(t.requests()).where(F.col("route") == L.TRANSCRIPT_ROUTE)
     matched = L.matched_requests(parsed, t.talks().select(F.col("id").alias("_id")))
     plan = matched._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
 
 
 @pytest.mark.parametrize("job", [lookups.transcript_timed_lines, lookups.watch_next_cards, collections.related_cards])

@@ -11,7 +11,7 @@ from talkshelf.plans.harvest import flatten_responses, latest_responses
 from talkshelf.plans.lookups import TRANSCRIPT_ROUTE
 from talkshelf.schemas import REQUESTS_SCHEMA, RESPONSES_SCHEMA
 from talkshelf.streaming.harvest import current_cues, start_harvest_stream
-from talkshelf.streaming.lookups import start_lookup_stream
+from talkshelf.streaming.lookups import DAY, read_answers, start_lookup_stream
 from tests.conftest import bag, data_dir
 
 
@@ -35,9 +35,13 @@ def test_lookup_stream_survives_a_restart_and_redeliveries(spark, scratch):
     # After the stop: the rest of the log arrives, with redelivered copies of earlier events.
     rest = requests.where(f"pos >= {2 * n // 3}").drop("pos")
     early_copies = requests.where(f"pos < {n // 3}").drop("pos").limit(50)
-    rest.union(early_copies).write.parquet(inbox + "/c")
+    # Made up for the test: a request that arrives ten days after it was received.
+    late = requests.where("pos = 0").selectExpr("-1L AS request_id", "received_at - INTERVAL 10 DAYS AS received_at", f"'{TRANSCRIPT_ROUTE}' AS route", "body")
+    rest.union(early_copies).union(late).write.parquet(inbox + "/c")
     run()
-    got = spark.read.parquet(scratch + "/out")
+    got = read_answers(spark, scratch + "/out", docs, TRANSCRIPT_ROUTE).drop(DAY)
+    assert got.where("request_id = -1").count() == 1
+    got = got.where("request_id != -1")
     assert got.count() == got.select("request_id").distinct().count()
     assert bag(got.collect()) == bag(get_transcript(spark, tables).collect())
 
