@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from talkshelf.llm.tables import numbered, stored
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 #: Token ids that a worker gathers before it hands them on.
 BATCH_TOKENS = 1 << 20
 #: Printable ASCII and the Latin-1 letters: unchanged by NFC, and lower-cased letter by letter.
