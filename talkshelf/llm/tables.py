@@ -33,15 +33,15 @@ def small_side(summary: DataFrame, step: str) -> DataFrame:
 def numbered(rows: DataFrame, name: str, order: Sequence[str], group: Sequence[str] = (), buckets: int = 1024) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in column ``name``.
 
-    The rows of a group are dealt over ``buckets`` by a hash of the first
-    ``order`` column, numbered inside each bucket in ``order`` and shifted by
+    The rows of a group are dealt over ``buckets`` by a hash of the ``order``
+    columns, numbered inside each bucket in ``order`` and shifted by
     the size of the buckets before. So no task holds a whole group, and the
     same rows get the same numbers in every run. Column ``name``_total holds
     the number of rows in the group. ``group`` columns must not be null.
     """
     total = f"{name}_total"
     keys = [*group, "_bucket"]
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(order[0]), F.lit(buckets)))
+    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     whole = Window.partitionBy(*group)
     sizes = (
         dealt.groupBy(*keys)

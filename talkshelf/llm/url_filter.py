@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talkshelf.llm.tables import stored
+
 #: Hexadecimal digits of a digest that serve as join key.
 PREFIX_DIGITS = 8
 
@@ -49,7 +51,8 @@ def judged(pages: DataFrame, rules: DataFrame, default: str = "allow", url_colum
 
     Each distinct URL is expanded once, and its expressions meet the rules in
     an equi-join on the first digits of their SHA-256; the full digest then
-    confirms. Only the distinct lengths of rule paths reach the driver, at
+    confirms. The rules found are stored before pages look them up, so pages
+    that share a URL or have none can be split over tasks. Only the distinct lengths of rule paths reach the driver, at
     most one number for each possible path length.
     """
     text = F.concat("host", "path")
@@ -70,7 +73,7 @@ def judged(pages: DataFrame, rules: DataFrame, default: str = "allow", url_colum
     fitting = expanded.join(named.withColumn("_prefix", F.substring("_digest", 1, PREFIX_DIGITS)), "_prefix").where("_found = _digest")
     best = fitting.groupBy("_url").agg(F.max(F.struct(F.length("rule").alias("n"), "_host_length", "rule", "_verdict")).alias("_best"))
     return (
-        pages.join(best, F.col(url_column) == F.col("_url"), "left")
+        pages.join(stored(best, "url-rules"), F.col(url_column) == F.col("_url"), "left")
         .withColumns({"host": host, "path": path, "rule": F.col("_best.rule"), "verdict": F.coalesce("_best._verdict", F.lit(default))})
         .drop("_url", "_best")
     )
