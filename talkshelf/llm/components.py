@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.llm.tables import stored
+from talkshelf.llm.tables import small_side, stored
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -42,17 +42,19 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     steps then join what partitions found: each hangs the neighbours of a node
     on the smallest of them, until every edge leads to the smallest node of
     its component. Their number grows with the logarithm of the longest path,
-    and a small graph needs none. Links never leave the executors. Nodes are
-    integers. Only those with an edge to another node are returned; edges to
+    and a small graph needs none. Links never leave the executors. The least
+    neighbours are stored before they are joined, so that a node with very many
+    neighbours is no hot key: the join is a broadcast or is split at run time.
+    Nodes are integers. Only those with an edge to another node are returned; edges to
     null are left out.
     """
     edges = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).cast("long").alias("u"), F.least(a, b).cast("long").alias("v"))
     edges = stored(edges.hint("rebalance").mapInPandas(_contracted, "u long, v long"), "component-edges")
     while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("least")).withColumn("least", F.least("u", "least"))
+        least = small_side(both.groupBy("u").agg(F.least("u", F.min("v")).alias("least")), "component-least")
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        least = large.groupBy("u").agg(F.min("v").alias("least"))
+        least = small_side(large.groupBy("u").agg(F.min("v").alias("least")), "component-least")
         moved = large.join(least, "u").where("v > least").select(F.col("v").alias("u"), F.col("least").alias("v"))
         edges = stored(least.select("u", F.col("least").alias("v")).unionByName(moved).distinct(), "component-edges")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
