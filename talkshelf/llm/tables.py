@@ -37,7 +37,9 @@ def numbered(rows: DataFrame, name: str, order: Sequence[str], group: Sequence[s
     columns, numbered inside each bucket in ``order`` and shifted by
     the size of the buckets before. So no task holds a whole group, and the
     same rows get the same numbers in every run. Column ``name``_total holds
-    the number of rows in the group. ``group`` columns must not be null.
+    the number of rows in the group. ``group`` columns must not be null. The
+    bucket sizes are dealt out by bucket again before the join, which would
+    otherwise gather the rows by group.
     """
     total = f"{name}_total"
     keys = [*group, "_bucket"]
@@ -49,6 +51,7 @@ def numbered(rows: DataFrame, name: str, order: Sequence[str], group: Sequence[s
         .withColumn(total, F.sum("_rows").over(whole))
         .withColumn("_before", F.sum("_rows").over(whole.orderBy("_bucket")) - F.col("_rows"))
         .drop("_rows")
+        .repartition(*keys)
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return dealt.withColumn("_place", place).join(sizes, keys).withColumn(name, F.col("_before") + F.col("_place") - 1).drop("_bucket", "_before", "_place")
