@@ -46,6 +46,16 @@ def time_order_key(time: Column | str) -> Column:
     return F.struct(F.length(digits).alias("n_digits"), digits.alias("digits"))
 
 
+def time_bucket(time: Column | str) -> Column:
+    """A text that sorts like ``time_order_key`` and is equal within each 100 seconds.
+
+    Times that are no plain integers share the empty text, which sorts first.
+    """
+    key = time_order_key(time)
+    start = F.substring(key["digits"], F.lit(1), F.greatest(key["n_digits"] - 5, F.lit(0)))
+    return F.coalesce(F.concat(F.lpad(key["n_digits"].cast("string"), 10, "0"), start), F.lit(""))
+
+
 def timecode(time: Column | str) -> Column:
     """``mm:ss`` for a plain-integer millisecond time, else null.
 

@@ -104,9 +104,12 @@ LEFT JOIN images i ON i.id = t.id
 LEFT JOIN (""" + R.TAGS_BY_ID + """) tg ON tg.id = t.id"""
 
 
-def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the catalog: one document per talk row, details row and image."""
-    t = Tables(spark, tables_dir)
+def build_catalog(spark: SparkSession, tables_dir: str, format: str = "parquet") -> DataFrame:
+    """Build and store the catalog: one document per talk row, details row and image.
+
+    ``format`` says whether the folder holds Parquet tables or their CSV exports.
+    """
+    t = Tables(spark, tables_dir, format)
     talks = t.talks()
     report_talk_keys(talks)
     docs = D.build_catalog(talks, t.details(), t.images(), t.tags())
@@ -125,7 +128,7 @@ WHERE rn = 1"""
 
 
 def unique_catalog_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the catalog with one document per ``_id``, range-partitioned by key."""
+    """Store the catalog with one document per ``_id``, hash-partitioned by key."""
     t = Tables(spark, tables_dir)
     docs = D.unique_catalog(t.talks(), t.details(), t.images(), t.tags())
     return store_documents(spark, docs, "catalog-unique", CATALOG_DOCUMENT, clustered=True)

@@ -14,23 +14,42 @@ from talkshelf.schemas import (
     IMAGE_COLUMNS,
     TAG_COLUMNS,
 )
+from talkshelf.sources.csv import read_csv_multiline, read_csv_plain, read_csv_quoted
 from talkshelf.sources.tables import read_table
 
 log = logging.getLogger("talkshelf")
 
+#: How each catalog table is read from a CSV export; texts of details and cues hold line breaks.
+CSV_READERS = {
+    "talks": read_csv_quoted,
+    "details": read_csv_multiline,
+    "images": read_csv_quoted,
+    "tags": read_csv_plain,
+    "related_videos": read_csv_plain,
+    "transcripts": read_csv_multiline,
+}
+
 
 class Tables:
     """The catalog tables of ``tables_dir``, each read by column name.
 
     The talk list keeps every column it has (extra columns pass through to
     the documents); the other tables are read with their known columns only.
+    With ``format`` ``csv`` the six catalog tables are CSV exports named
+    ``<table>.csv``, each read in its own dialect; empty texts are then null.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, format: str = "parquet"):
+        if format not in ("parquet", "csv"):
+            raise ValueError("tables are stored as parquet or csv")
         self.spark = spark
         self.dir = tables_dir
+        self.format = format
 
     def _read(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        if self.format == "csv" and name in CSV_READERS:
+            df = CSV_READERS[name](self.spark, f"{self.dir.rstrip('/')}/{name}.csv")
+            return df if columns is None else df.select(*columns)
         return read_table(self.spark, self.dir, name, columns)
 
     def talks(self) -> DataFrame:
