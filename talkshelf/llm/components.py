@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkshelf.llm.tables import small_side, stored
@@ -45,8 +45,9 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     and a small graph needs none. Links never leave the executors. The least
     neighbours are stored before they are joined, so that a node with very many
     neighbours is no hot key: the join is a broadcast or is split at run time.
-    Nodes are integers. Only those with an edge to another node are returned; edges to
-    null are left out.
+    After it a node keeps one edge for each distinct least neighbour, so the
+    window over them is small. Nodes are integers. Only those with an edge to
+    another node are returned; edges to null are left out.
     """
     edges = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).cast("long").alias("u"), F.least(a, b).cast("long").alias("v"))
     edges = stored(edges.hint("rebalance").mapInPandas(_contracted, "u long, v long"), "component-edges")
@@ -54,9 +55,9 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = small_side(both.groupBy("u").agg(F.least("u", F.min("v")).alias("least")), "component-least")
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        least = small_side(large.groupBy("u").agg(F.min("v").alias("least")), "component-least")
-        moved = large.join(least, "u").where("v > least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        edges = stored(least.select("u", F.col("least").alias("v")).unionByName(moved).distinct(), "component-edges")
+        hung = large.distinct().withColumn("least", F.min("v").over(Window.partitionBy("u")))
+        ends = F.explode(F.array("u", "v")).alias("u")
+        edges = stored(hung.select(ends, F.col("least").alias("v")).where("u > v").distinct(), "component-edges")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )

@@ -133,7 +133,7 @@ def candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
         sizes = level.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first")).where("size > 1")
         level = stored(level.join(sizes, "node"), "chosen-nodes")
         small = level.where(F.col("size") <= SMALL_NODE).select("id", "node").join(sets.select("id", "tokens"), "id")
-        links.append(stored(small.repartition("node").mapInPandas(compare, "a long, b long"), "candidate-links"))
+        links.append(small.repartition("node").mapInPandas(compare, "a long, b long"))
         level = level.where(F.col("size") > SMALL_NODE)
         if level.isEmpty():
             break
