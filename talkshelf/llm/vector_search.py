@@ -15,6 +15,8 @@ from talkshelf.llm.vectors import matrix, usable
 
 #: Rows on which the index is fitted.
 SAMPLE = 16_000
+#: Rows for which the index gets one more list, up to 256 lists.
+LIST_ROWS = 1000
 #: Candidates, and queries, that meet in one task at most, up to chance.
 BLOCK = 4096
 #: Dimensions that are added between two tests of a candidate.
@@ -28,7 +30,8 @@ class Index:
     """Rotation, list centres and number of lists to probe, fitted on a bounded sample.
 
     Vectors get one more dimension that gives all the same length ``norm``.
-    Then the largest inner product is the smallest distance.
+    Then the largest inner product is the smallest distance. ``ids`` and
+    ``sample`` are rows that tell how near a query's neighbours are at least.
     """
 
     norm: float
@@ -45,6 +48,14 @@ class Index:
     def queries(self, vectors: np.ndarray) -> np.ndarray:
         return np.hstack([vectors, np.zeros((len(vectors), 1))]) @ self.rotation
 
+    def limits(self, ids: np.ndarray, vectors: np.ndarray, neighbours: int) -> np.ndarray:
+        """Squared distance within which each query has ``neighbours`` rows of the sample; infinite if there are too few."""
+        if len(self.ids) < neighbours:
+            return np.full(len(ids), np.inf)
+        scores = vectors @ self.sample.T
+        scores[ids[:, None] == self.ids] = -np.inf
+        return (vectors * vectors).sum(1) + self.norm**2 - 2 * np.partition(scores, -neighbours, 1)[:, -neighbours]
+
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(0, (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T)
@@ -56,14 +67,18 @@ def fitted(rows: DataFrame, count: int, neighbours: int, target_recall: float, s
     Sample rows also serve as queries: their true neighbours in the sample,
     as many as stand for ``neighbours`` of all rows, show how many lists must
     be probed for ``target_recall``. Vectors without clusters need most lists.
+    Half of the misses allowed are left to the tests of candidates by part of
+    their dimensions.
+    The index keeps sample rows for a quarter of the table at most, so limits
+    leave room for more than the true neighbours in a table of any size.
     """
     norm = rows.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))).first()[0] ** 0.5
     drawn = rows.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(count)) < SAMPLE).orderBy("id").limit(2 * SAMPLE).toPandas()
     vectors, random = matrix(drawn["vector"]), np.random.default_rng(seed)
     rotation = np.linalg.qr(random.normal(size=(vectors.shape[1] + 1,) * 2))[0]
-    index = Index(norm, rotation, np.empty(0), 1, drawn["id"].to_numpy(), vectors)
+    index = Index(norm, rotation, np.empty(0), 1, np.empty(0), np.empty(0))
     points = index.candidates(vectors)
-    centres = points[random.choice(len(points), min(len(points), max(1, min(256, count // 1000))), replace=False)]
+    centres = points[random.choice(len(points), min(len(points), max(1, min(256, count // LIST_ROWS))), replace=False)]
     for _ in range(8):
         nearest = squared_distances(points, centres).argmin(1)
         centres = np.stack([points[nearest == i].mean(0) if (nearest == i).any() else centres[i] for i in range(len(centres))])
@@ -77,15 +92,18 @@ def fitted(rows: DataFrame, count: int, neighbours: int, target_recall: float, s
     true = np.argsort(away, 1)[:, :wanted]
     rank_of_list = np.argsort(np.argsort(squared_distances(queries, centres), 1), 1)
     needed = np.sort(np.take_along_axis(rank_of_list, nearest[true], 1).ravel())
-    index.probes = int(needed[min(len(needed) - 1, int(target_recall * len(needed)))]) + 1
+    index.probes = int(needed[min(len(needed) - 1, int((1 + target_recall) / 2 * len(needed)))]) + 1
+    ids, first = np.unique(drawn["id"].to_numpy(), return_index=True)
+    kept = random.permutation(len(ids))[: -(-count // 4)]
+    index.ids, index.sample = ids[kept], vectors[first[kept]]
     return index
 
 
-def exact_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of paired rows, the same for equal rows wherever they stand."""
-    total = np.zeros(len(queries))
+def exact_scores(queries: np.ndarray, candidates: np.ndarray, q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs ``q``, ``c`` of rows, the same for equal rows wherever they stand."""
+    total = np.zeros(len(q))
     for a, b in zip(queries.T, candidates.T):
-        total += a * b
+        total += a[q] * b[c]
     return total
 
 
@@ -133,9 +151,11 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, target_r
     no part. Of rows that repeat an id, the best counts. A query has fewer
     results only if there are fewer candidates; an empty table gives none.
 
-    Every row is in the index. A query first meets the sample the index was
-    fitted on, which gives it a limit, and then the lists nearest to it. Lists
-    and queries are dealt to blocks, so no task holds a whole list.
+    Every row is in the index, and all results come from its lists. The sample
+    the index was fitted on only gives each query a limit. A query with too few
+    results in the lists nearest to it goes on to further lists, and at last
+    through all of them without a limit. Lists and queries are dealt to blocks,
+    so no task holds a whole list.
     """
     rows = stored(usable(vectors.where(F.col(id_column).isNotNull()), id_column, vector_column), "search-vectors")
     asked = stored(usable(vectors.where(is_query), id_column, vector_column), "search-queries")
@@ -150,43 +170,11 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, target_r
         for frame in frames:
             yield frame.assign(list=squared_distances(index.candidates(matrix(frame["vector"])), index.centres).argmin(1))
 
-    def in_sample(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rough = vectors @ index.sample.T
-        rough[ids[:, None] == index.ids] = -np.inf
-        top = np.argpartition(-rough, min(neighbours, rough.shape[1] - 1), 1)[:, : neighbours + 1]
-        q, c = np.repeat(np.arange(len(ids)), top.shape[1]), top.ravel()
-        on = ids[q] != index.ids[c]
-        q, c = q[on], c[on]
-        return q, c, exact_scores(vectors[q], index.sample[c])
-
-    def start(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in (f.iloc[i : i + 1024] for f in frames for i in range(0, len(f), 1024)):
-            ids, vectors = frame["id"].to_numpy(), matrix(frame["vector"])
-            q, c, scores = in_sample(ids, vectors)
-            kept = best(q, index.ids[c], scores, neighbours)
-            found = np.bincount(q[kept], minlength=len(ids))
-            least = np.full(len(ids), np.inf)
-            np.minimum.at(least, q[kept], scores[kept])
-            limits = np.where(found >= neighbours, (vectors * vectors).sum(1) + index.norm**2 - 2 * least, np.inf)
-            lists = np.argsort(squared_distances(index.queries(vectors), index.centres), 1)[:, : index.probes]
-            yield frame.assign(limit=limits, lists=list(lists))
-
-    def first_results(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in (f.iloc[i : i + 1024] for f in frames for i in range(0, len(f), 1024)):
-            ids = frame["id"].to_numpy()
-            q, c, scores = in_sample(ids, matrix(frame["vector"]))
-            yield pd.DataFrame({"query_id": ids[q], id_column: index.ids[c], "score": scores})
-
     listed = stored(rows.mapInPandas(assign, f"id long, vector {vector_type}, list int"), "search-lists")
     sizes = {r["list"]: -(-r["count"] // BLOCK) for r in listed.groupBy("list").count().collect()}
     parts = F.get(F.array(*[F.lit(sizes.get(i, 1)) for i in range(len(index.centres))]), F.col("list"))
-    query_parts = -(-queries // BLOCK)
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     keys = ["list", "part", "query_part"]
-    candidates = listed.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("query_part", every(F.lit(query_parts)))
-    probing = asked.mapInPandas(start, f"id long, vector {vector_type}, limit double, lists array<int>")
-    probing = probing.withColumn("list", F.explode("lists")).drop("lists").withColumn("part", every(parts))
-    probing = probing.withColumn("query_part", F.pmod(F.xxhash64("id"), F.lit(query_parts)).cast("int"))
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
@@ -197,15 +185,41 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, target_r
         for i in range(0, len(queries), 512):
             part = queries.iloc[i : i + 512]
             own, own_ids = matrix(part["vector"]), part["id"].to_numpy()
-            q, c = survivors(index.queries(own), rotated, part["limit"].to_numpy() * (1 + 1e-9) + 1e-12)
+            q, c = survivors(index.queries(own), rotated, part["limit"].to_numpy() * (1 + 1e-9) + 1e-12 * index.norm**2)
             on = own_ids[q] != ids[c]
             q, c = q[on], c[on]
-            scores = exact_scores(own[q], vectors[c])
+            scores = exact_scores(own, vectors, q, c)
             kept = best(q, ids[c], scores, neighbours)
             found.append(pd.DataFrame({"query_id": own_ids[q[kept]], id_column: ids[c[kept]], "score": scores[kept]}))
         return pd.concat(found)
 
-    probed = probing.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(search, schema)
-    results = probed.unionByName(asked.mapInPandas(first_results, schema)).groupBy("query_id", id_column).agg(F.max("score").alias("score"))
+    def probed(asked: DataFrame, queries: int, first: int, last: int, limited: bool) -> DataFrame:
+        """What ``asked`` find in their nearest lists from number ``first`` to before ``last``."""
+
+        def start(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in (f.iloc[i : i + 1024] for f in frames for i in range(0, len(f), 1024)):
+                vectors = matrix(frame["vector"])
+                limits = index.limits(frame["id"].to_numpy(), vectors, neighbours) if limited else np.inf
+                lists = np.argsort(squared_distances(index.queries(vectors), index.centres), 1)[:, first:last]
+                yield frame.assign(limit=limits, lists=list(lists))
+
+        query_parts = -(-queries // BLOCK)
+        candidates = listed.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("query_part", every(F.lit(query_parts)))
+        probing = asked.mapInPandas(start, f"id long, vector {vector_type}, limit double, lists array<int>")
+        probing = probing.withColumn("list", F.explode("lists")).drop("lists").withColumn("part", every(parts))
+        probing = probing.withColumn("query_part", F.pmod(F.xxhash64("id"), F.lit(query_parts)).cast("int"))
+        return probing.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(search, schema)
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), id_column))
-    return results.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", id_column, "score")
+    results = vectors.sparkSession.createDataFrame([], schema)
+    for limited in (True, False):
+        last = 0
+        while queries and last < len(index.centres):
+            first, last = last, max(index.probes, 2 * last)
+            found = results.select("query_id", id_column, "score").unionByName(probed(asked, queries, first, last, limited))
+            found = found.groupBy("query_id", id_column).agg(F.max("score").alias("score")).withColumn("rank", rank)
+            results = stored(found.where(F.col("rank") <= neighbours).select("query_id", "rank", id_column, "score"), "search-results")
+            complete = results.where(F.col("rank") == min(neighbours, count - 1)).select(F.col("query_id").alias("id"))
+            asked = stored(asked.join(complete, "id", "left_anti"), "search-queries")
+            queries = asked.count()
+    return results

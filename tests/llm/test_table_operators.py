@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -64,6 +65,28 @@ def test_nearest_vectors_are_the_true_ones(spark):
     assert vector_search.nearest(spark.createDataFrame([], VECTORS), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_come_from_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SAMPLE", 400)
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 60)
+    rows = made_up(4000, 8)
+    ids, vectors = usable(rows)
+    table, fitted = spark.createDataFrame(rows, VECTORS), vector_search.fitted
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(len(scores)), np.arange(0, len(ids), 40)] = -np.inf
+    true = {ids[40 * i]: {ids[k] for k in np.argsort(-s)[:20]} for i, s in enumerate(scores)}
+    for probes in (None, 1):
+
+        def changed(*args):
+            index = fitted(*args)
+            assert len(index.centres) > 50 and len(index.ids) < 600
+            return replace(index, ids=-1 - index.ids, probes=probes or index.probes)
+
+        monkeypatch.setattr(vector_search, "fitted", changed)
+        found = vector_search.nearest(table, F.col("vec_id").isin(list(true))).toPandas().groupby("query_id").vec_id.agg(set)
+        assert set(found.index) == set(true) and all(len(found[q]) == 20 and min(found[q]) >= 0 for q in true)
+        assert probes or sum(len(found[q] & true[q]) for q in true) >= 0.9 * 20 * len(true)
+
+
 def test_components_across_partitions(spark):
     draw = random.Random(2)
     edges = [(draw.randrange(300), draw.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(1000, 1040)] + [(None, 1), (5, 5)]
