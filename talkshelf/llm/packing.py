@@ -32,7 +32,8 @@ class WordIds(dict):
     For a lower-casing BPE tokenizer that drops white space, a text's ids are
     those of its words in a row. Most words of a corpus occur again, so each
     is encoded once. Plain words go straight to the BPE model, any other word
-    through the whole tokenizer. Strings of special tokens count as text.
+    through the whole tokenizer, and so does a word that holds the string of a
+    special token: that string is one id, as the tokenizer has it by default.
     """
 
     def __init__(self, path: str) -> None:
@@ -41,7 +42,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
         spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelt = {i: spelling(chr(i))[0][0] for i in range(0xDF, 0x100)}
         self.parts: dict[str, bytes] = {}
@@ -53,7 +54,7 @@ class WordIds(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word):
+        if _PLAIN.fullmatch(word) and not self.special.search(word):
             ids = b"".join(map(self.part, _PARTS.findall(word.lower())))
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()

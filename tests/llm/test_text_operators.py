@@ -137,11 +137,13 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the vocabulary files")
 def test_packing_holds_every_token_once(spark):
-    odd = ["<|endoftext|> a", "İstanbul ΣΑΣ", "don't x's ,'s a_b 12²½ ªº", "a\x1cb c\x85d", "é ́a", "日本語 テスト", "I'LL 'D ß×÷", None, "", "Word, " * 9000]
+    from tokenizers import Tokenizer
+
+    odd = ["<|endoftext|> a", "hello <|endoftext|> world", "a<|startoftext|>B <|ENDOFTEXT|>", "İstanbul ΣΑΣ", "don't x's ,'s a_b 12²½ ªº", "a\x1cb c\x85d", "é ́a", "日本語 テスト", "I'LL 'D ß×÷", None, "", "Word, " * 9000]
     rows = list(enumerate([*odd, *made_up(6, 60)])) + [(None, "no id"), (3, "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("offset", F.lit("clash"))
     found = packing.packed_documents(docs, TOKENIZER, capacity=64).toPandas()
-    encoder = packing.WordIds(TOKENIZER).tokenizer
+    encoder = Tokenizer.from_file(TOKENIZER)
     want = sorted(str([*encoder.encode(t or "", add_special_tokens=False).ids, 1]) for i, t in rows if i != 3)
     single = found[found.doc_id != 3].sort_values("start").groupby("doc_id", dropna=False)
     assert sorted(str(np.frombuffer(b"".join(g.ids), "<u4").tolist()) for _, g in single) == want
