@@ -17,8 +17,15 @@ from talkshelf.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter: no language can be told for them."""
-    found = language.with_language(docs, language.trained(docs))
+    """Drop documents without any letter: no language can be told for them.
+
+    If no document with text has a ``lang``, there is no language to learn, and
+    all documents with letters stay.
+    """
+    model = language.trained(docs)
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.with_language(docs, model)
     return found.where("lang_pred != 'und'").select(*docs.columns)
 
 
