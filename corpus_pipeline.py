@@ -17,15 +17,16 @@ from talkshelf.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter: no language can be told for them.
+    """Drop documents without any letter, or mostly in scripts that no labelled language uses.
 
+    No language can be told for the first, and only a wrong one for the others.
     If no document with text has a ``lang``, there is no language to learn, and
     all documents with letters stay.
     """
     model = language.trained(docs)
     if not model.languages:
         return docs.where(language.has_letter(F.col("text")))
-    found = language.with_language(docs, model)
+    found = language.with_language(docs.where(~language.in_unknown_script(F.col("text"), model)), model)
     return found.where("lang_pred != 'und'").select(*docs.columns)
 
 

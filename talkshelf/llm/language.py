@@ -57,11 +57,12 @@ def word_grams(window: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 @dataclass
 class LanguageModel:
-    """Scores of every gram in every language, and the languages each set of scripts allows."""
+    """Scores of every gram in every language, the languages each set of scripts allows, and the scripts in use."""
 
     languages: list[str]
     scores: np.ndarray
     penalties: np.ndarray
+    scripts: list[str]
 
     def word_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Log-likelihood of each word in each language, and each text's first word."""
@@ -122,7 +123,7 @@ def trained(docs: DataFrame, docs_per_language: int = 2000, id_column: str = "do
     docs = docs.where("text is not null and lang is not null")
     totals = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
     if not totals:
-        return LanguageModel([], np.empty((0, GRAMS + 1), np.float32), np.empty((256, 0), np.float32))
+        return LanguageModel([], np.empty((0, GRAMS + 1), np.float32), np.empty((256, 0), np.float32), [])
     share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, docs_per_language / n))])
     sample = docs.where(unit_hash("language", F.col(id_column)) < share[F.col("lang")])
 
@@ -151,7 +152,7 @@ def trained(docs: DataFrame, docs_per_language: int = 2000, id_column: str = "do
     uses = ((scripts > 0.01 * scripts.sum(1, keepdims=True)) << np.arange(8)).sum(1)
     allowed = (np.arange(256)[:, None] & uses) != 0
     penalties = np.where(allowed | ~allowed.any(1, keepdims=True), 0, -100).astype(np.float32)
-    return LanguageModel(languages, scores, penalties)
+    return LanguageModel(languages, scores, penalties, [name for i, name in enumerate(SCRIPTS) if (uses >> i & 1).any()])
 
 
 def has_letter(text: Column) -> Column:
@@ -159,6 +160,30 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def letter_pattern(scripts: list[str]) -> str:
+    """Regular expression, for Spark, of one letter of any of these ``SCRIPTS``."""
+
+    def code_points(low: int, high: int) -> tuple[int, int]:
+        if high < 0x80:
+            return low, high
+        if high < 0xE0:
+            return (low & 0x1F) << 6, ((high & 0x1F) << 6) + 0x3F
+        return max(0x800, (low & 0xF) << 12), min(0xD7FF, ((high & 0xF) << 12) + 0xFFF)
+
+    bounds = [code_points(*firsts) for script in scripts for firsts in SCRIPTS[script]]
+    return r"[\p{L}&&[" + "".join(rf"\x{{{low:x}}}-\x{{{high:x}}}" for low, high in bounds) + "]]"
+
+
+def in_unknown_script(text: Column, model: LanguageModel) -> Column:
+    """Whether most letters of a text are in ``SCRIPTS`` that no language of the model uses; false for null."""
+    unknown = [script for script in SCRIPTS if script not in model.scripts]
+    if not unknown:
+        return F.lit(False)
+    pattern = letter_pattern(unknown)
+    most = 2 * F.regexp_count(text, F.lit(pattern)) > F.regexp_count(text, F.lit(r"\p{L}"))
+    return F.when(text.rlike(pattern), most).otherwise(False)
+
+
 def with_language(docs: DataFrame, model: LanguageModel, switch_penalty: float = 15.0) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``spans`` to every document.
 

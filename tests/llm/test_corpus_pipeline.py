@@ -10,3 +10,10 @@ def test_documents_without_any_language_label_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_documents_in_scripts_of_no_labelled_language_go(spark):
+    texts = ["some words", "плохо знаю", "été à Köln", "a longer text about да", "да нет or", "漢字かな", "한글", "हिन्दी", "ქართული", "αβγ", None]
+    rows = [(i, text, "en" if i == 0 else "el" if text == "αβγ" else None) for i, text in enumerate(texts)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 8, 9]
