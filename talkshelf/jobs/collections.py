@@ -142,9 +142,12 @@ def watch_next_documents(t: Tables) -> DataFrame:
     return D.build_watch_next(t.talks(), t.details(), t.images(), t.tags(), t.edges())
 
 
-def build_watch_next(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the watch-next collection: one document per talk and details row."""
-    t = Tables(spark, tables_dir)
+def build_watch_next(spark: SparkSession, tables_dir: str, format: str = "parquet") -> DataFrame:
+    """Build and store the watch-next collection: one document per talk and details row.
+
+    ``format`` is that of ``build_catalog``.
+    """
+    t = Tables(spark, tables_dir, format)
     report_talk_keys(t.talks())
     return store_documents(spark, watch_next_documents(t), "watch-next", WATCH_NEXT_DOCUMENT)
 
@@ -152,9 +155,12 @@ def build_watch_next(spark: SparkSession, tables_dir: str) -> DataFrame:
 BUILD_TRANSCRIPTS_SQL = R.TRANSCRIPT_DOCUMENTS
 
 
-def build_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and store the transcript collection: documents with their cues in time order."""
-    t = Tables(spark, tables_dir)
+def build_transcripts(spark: SparkSession, tables_dir: str, format: str = "parquet") -> DataFrame:
+    """Build and store the transcript collection: documents with their cues in time order.
+
+    ``format`` is that of ``build_catalog``.
+    """
+    t = Tables(spark, tables_dir, format)
     report_talk_keys(t.talks())
     docs = D.build_transcripts(t.talks(), t.details(), t.images(), t.tags(), t.cues())
     return store_documents(spark, docs, "transcripts", TRANSCRIPT_DOCUMENT)
