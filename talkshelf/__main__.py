@@ -11,7 +11,9 @@ including ``spark.checkpoint.dir``, come from the submit command.
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -20,16 +22,20 @@ from talkshelf.jobs import collections, harvest, lookups, quality, streams
 MODULES = (collections, harvest, lookups, quality, streams)
 
 
+def is_job(fn: Callable) -> bool:
+    """Whether a function can be called with ``(spark, tables_dir)`` alone."""
+    parameters = list(inspect.signature(fn).parameters.values())
+    optional = all(p.default is not p.empty for p in parameters[2:])
+    return [p.name for p in parameters[:2]] == ["spark", "tables_dir"] and optional
+
+
 def available_jobs() -> dict:
-    """Job name -> function taking ``(spark, tables_dir)``."""
+    """Job name -> function taking ``(spark, tables_dir)`` and, if any, optional settings."""
     jobs = {}
     for module in MODULES:
-        for name in dir(module):
-            fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
-                code = getattr(fn, "__code__", None)
-                if code is not None and code.co_varnames[: code.co_argcount] == ("spark", "tables_dir"):
-                    jobs[name] = fn
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if not name.startswith("_") and fn.__module__ == module.__name__ and is_job(fn):
+                jobs[name] = fn
     return jobs
 
 

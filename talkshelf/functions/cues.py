@@ -28,12 +28,6 @@ def is_plain_integer(time: Column | str) -> Column:
     return F.coalesce((F.length(t) > 0) & (F.translate(t, "0123456789", "") == ""), F.lit(False))
 
 
-def milliseconds(time: Column | str) -> Column:
-    """The time as a whole number of up to 38 digits when it is a plain integer, else null."""
-    t = _col(time)
-    return F.when(is_plain_integer(t), t.try_cast("decimal(38,0)"))
-
-
 def time_order_key(time: Column | str) -> Column:
     """A struct that sorts plain-integer times in numeric order, at any length.
 
@@ -56,27 +50,47 @@ def time_bucket(time: Column | str) -> Column:
     return F.coalesce(F.concat(F.lpad(key["n_digits"].cast("string"), 10, "0"), start), F.lit(""))
 
 
+def _mm_ss(minutes: Column, seconds: Column) -> Column:
+    """``minutes:seconds`` of two texts, each padded to at least two digits."""
+    padded = F.when(F.length(minutes) < 2, F.concat(F.lit("0"), minutes)).otherwise(minutes)
+    return F.concat(padded, F.lit(":"), F.lpad(seconds, 2, "0"))
+
+
+def _sixth(digits: Column) -> tuple[Column, Column]:
+    """Quotient, as text without leading zeros, and remainder of a whole number divided by 6.
+
+    The number is a text of any length. It is divided in blocks of 15 digits
+    from the left, each with the remainder of the block before.
+    """
+    width = 15
+    blocks = F.ceil(F.length(digits) / F.lit(width)).cast("int")
+    padded = F.lpad(digits, blocks * width, F.lit("0"))
+    start = F.struct(F.lit("").alias("quotient"), F.lit(0).cast("bigint").alias("rest"))
+
+    def step(state: Column, block: Column) -> Column:
+        value = state["rest"] * F.lit(10**width) + F.substring(padded, block * width + 1, F.lit(width)).cast("bigint")
+        quotient = F.lpad(F.call_function("div", value, F.lit(6)).cast("string"), width, "0")
+        return F.struct(F.concat(state["quotient"], quotient).alias("quotient"), (value % 6).alias("rest"))
+
+    done = F.aggregate(F.sequence(F.lit(0), blocks - 1), start, step)
+    return F.regexp_replace(done["quotient"], r"\A0+(?=[0-9])", ""), done["rest"]
+
+
 def timecode(time: Column | str) -> Column:
     """``mm:ss`` for a plain-integer millisecond time, else null.
 
     Minutes are ``ms div 60000`` padded to at least two digits and do not wrap
     at 60 (6000000 gives ``100:00``); seconds are ``(ms div 1000) mod 60``.
+    A time of up to 18 digits is a ``bigint``. For a longer one, which no
+    number type holds, ``ms div 60000`` is the text without its last four
+    digits divided by 6.
     """
-    ms = milliseconds(time)
-    minutes = F.floor(ms / F.lit(60000))
-    seconds = (ms % F.lit(60000)).cast("int") / F.lit(1000)
-    minutes_text = minutes.cast("string")
-    seconds_text = F.floor(seconds).cast("string")
-    return F.when(
-        ms.isNotNull(),
-        F.concat(
-            F.when(minutes < 10, F.lit("0")).otherwise(F.lit("")),
-            minutes_text,
-            F.lit(":"),
-            F.when(seconds < 10, F.lit("0")).otherwise(F.lit("")),
-            seconds_text,
-        ),
-    )
+    t = _col(time)
+    ms = t.try_cast("bigint")
+    short = _mm_ss(F.call_function("div", ms, F.lit(60000)).cast("string"), F.call_function("div", ms % 60000, F.lit(1000)).cast("string"))
+    minutes, tens = _sixth(F.substring(t, F.lit(1), F.length(t) - 4))
+    long = _mm_ss(minutes, (tens * 10 + F.substring(t, -4, 1).cast("bigint")).cast("string"))
+    return F.when(is_plain_integer(t), F.when(F.length(t) <= 18, short).otherwise(long))
 
 
 def blank_if_null(c: Column | str) -> Column:

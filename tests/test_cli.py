@@ -10,7 +10,12 @@ def test_every_job_is_reachable():
     jobs = available_jobs()
     assert {"build_watch_next", "get_transcript", "harvest_transcripts", "key_audit"} <= set(jobs)
     assert "store_collection" not in jobs and "watch_next_documents" not in jobs
-    assert len(jobs) == 49
+    assert {"updated_harvested_slugs", "harvest_response_stream", "transcript_lookup_stream", "watch_next_lookup_stream"} <= set(jobs)
+
+
+def test_builds_a_collection_with_default_settings(spark, scratch):
+    main(["build_watch_next", data_dir("sf0.001"), scratch + "/watch-next"])
+    assert "related_videos" in spark.read.parquet(scratch + "/watch-next").columns
 
 
 def test_runs_a_job_into_a_folder(spark, scratch):

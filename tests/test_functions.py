@@ -22,6 +22,12 @@ TIMECODES = [
     ("3600000", "60:00"),
     ("6000000", "100:00"),
     ("000900", "00:00"),
+    ("123456789012345678", "2057613150205:45"),
+    ("1234567890123456789", "20576131502057:36"),
+    ("9" * 37, "1" + "6" * 32 + ":39"),
+    ("9" * 38, "1" + "6" * 33 + ":39"),
+    ("9" * 60, "1" + "6" * 55 + ":39"),
+    ("0" * 40 + "61000", "01:01"),
     (None, None),
     ("", None),
     ("12.0", None),
@@ -83,6 +89,13 @@ REQUESTS = [
     ('{"id":true}', None, None, None, "invalid"),
     ('{"id":["1"]}', None, None, None, "invalid"),
     ('{"id":0,"page":-1}', None, None, None, "missing id"),
+    ('{"id":1e25}', "1" + "0" * 25, 1, 10, None),
+    ('{"id":"it\'s"}', "it's", 1, 10, None),
+    ('{"id":"5"},{"id":"6"}]', None, None, None, "invalid"),
+    ('{"id":"5"}]', None, None, None, "invalid"),
+    ("{'id':'5'}", None, None, None, "invalid"),
+    ('{"id":"a\nb"}', None, None, None, "invalid"),
+    ('{\n\t"id": "5"\n}', "5", 1, 10, None),
 ]
 
 
@@ -163,6 +176,6 @@ def test_repeated_keys_text_after_json_and_exponents(spark):
 def test_only_the_first_response_element_counts(spark):
     # Made-up response bodies.
     good = '{"data":{"translation":{"paragraphs":[{"cues":[{"time":1e3,"text":"a"}]}]}}}'
-    rows = one_column(spark, [f"[{good}]", f'[{good},"err"]', f"[{good}] x", f"[{good}", f'["err",{good}]'], "body")
+    rows = one_column(spark, [f"[{good}]", f'[{good},"err"]', f"[{good}] x", f"[{good}", f'["err",{good}]', f"[{good}],1]", f"[{good}]".replace('"', "'")], "body")
     found = [r[0] for r in rows.select(cues(parse_response(F.col("body")))).collect()]
-    assert [x and [tuple(c) for c in x] for x in found] == [[("1000", "a")], [("1000", "a")], None, None, None]
+    assert [x and [tuple(c) for c in x] for x in found] == [[("1000", "a")], [("1000", "a")], None, None, None, None, None]
