@@ -93,18 +93,19 @@ def best_labels(scores: np.ndarray, firsts: np.ndarray, switch_penalty: float) -
     order = np.argsort(-lengths, kind="stable")
     begins, lengths = begins[order], lengths[order]
     active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
-    came_from = np.empty(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    kind = np.min_scalar_type(scores.shape[1])
+    came_from = np.empty(scores.shape, kind)
+    own = np.arange(scores.shape[1], dtype=kind)
     best = np.zeros((len(begins), scores.shape[1]), np.float32)
     for t, n in enumerate(active):
         at, state = begins[:n] + t, best[:n]
         top = state.argmax(1)
         switched = state[np.arange(n), top][:, None] - np.float32(switch_penalty)
         stays = state >= switched
-        came_from[at] = np.where(stays, own, top[:, None].astype(np.uint8))
+        came_from[at] = np.where(stays, own, top[:, None].astype(kind))
         best[:n] = np.where(stays, state, switched) + scores[at]
-    labels = np.empty(len(scores), np.uint8)
-    label = best.argmax(1).astype(np.uint8)
+    labels = np.empty(len(scores), kind)
+    label = best.argmax(1).astype(kind)
     for t in range(len(active) - 1, -1, -1):
         at = begins[: active[t]] + t
         labels[at] = label[: active[t]]
@@ -209,7 +210,7 @@ def with_language(docs: DataFrame, model: LanguageModel, switch_penalty: float =
             labels = best_labels(scores, firsts, switch_penalty)
             counts = np.diff(firsts)
             text = np.repeat(np.arange(len(counts)), counts)
-            votes = np.bincount(text * len(names) + labels, minlength=len(counts) * len(names)).reshape(-1, len(names))
+            votes = np.bincount(text * len(names) + labels.astype(np.int64), minlength=len(counts) * len(names)).reshape(-1, len(names))
             starts = np.ones(len(labels), bool)
             starts[1:] = (labels[1:] != labels[:-1]) | (text[1:] != text[:-1])
             at = np.flatnonzero(starts)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talkshelf.llm.tables import small_side, stored, unit_hash
+from talkshelf.llm.tables import set_aside, small_side, stored, taken_back, unit_hash
 
 #: Shares of its source's target that part the documents into classes by size.
 CLASSES = (0.05, 0.005)
@@ -84,7 +84,9 @@ def with_copies(
     return docs.join(targets, same, "left").withColumn("copies", F.floor("_rate") + extra.cast("long")).drop("_source", "_rate", "_chances")
 
 
-def mixed(docs: DataFrame, size: Column, **options) -> DataFrame:
-    """The mix itself: the columns of ``docs``, each document as many times as ``with_copies`` says."""
-    taken = with_copies(docs, size, **options).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+def mixed(docs: DataFrame, size: Column, id_column: str = "doc_id", **options) -> DataFrame:
+    """The mix itself: ``docs`` unchanged, each document as many times as ``with_copies`` says."""
+    needed = (id_column, "source")
+    own = set_aside(docs.withColumn("_mixing_size", size), *needed, "_mixing_size")
+    taken = with_copies(own, F.col("_mixing_size"), id_column=id_column, **options).where("copies > 0")
+    return taken_back(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs, *needed)

@@ -24,6 +24,24 @@ def stored(rows: DataFrame, step: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _own_names(docs: DataFrame, needed: Sequence[str]) -> list[str]:
+    return [c if c in needed else f"_own_{i}" for i, c in enumerate(docs.columns)]
+
+
+def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with reserved names for all columns but ``needed``.
+
+    An operator can then add its columns, whatever else the table holds;
+    ``taken_back`` gives the columns their names again.
+    """
+    return docs.toDF(*_own_names(docs, needed))
+
+
+def taken_back(rows: DataFrame, docs: DataFrame, *needed: str) -> DataFrame:
+    """Rows made from ``set_aside(docs, *needed)``, with the columns of ``docs`` alone."""
+    return rows.select(*_own_names(docs, needed)).toDF(*docs.columns)
+
+
 def small_side(summary: DataFrame, step: str) -> DataFrame:
     """Store a summary table; mark it for broadcast only if it is known to be small."""
     summary = stored(summary, step)

@@ -16,7 +16,8 @@ from talkshelf.llm.words import mixed, shingle_hashes, slices, word_hashes
 
 #: Minwise tokens kept of each set.
 TOKENS = 64
-#: Independent trees; a pair at the threshold is missed by all of them with odds far below one in a thousand.
+#: Independent trees. All of them miss a pair at a threshold of 0.8 with odds of 2 in a million after one level,
+#: 1 in 1,000 after three and 8 in 1,000 after five; levels past the first occur only where large nodes share tokens.
 TREES = 8
 #: Sets in a node up to which all its pairs are compared.
 SMALL_NODE = 200

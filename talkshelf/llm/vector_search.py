@@ -157,8 +157,8 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, target_r
     through all of them without a limit. Lists and queries are dealt to blocks,
     so no task holds a whole list.
     """
-    rows = stored(usable(vectors.where(F.col(id_column).isNotNull()), id_column, vector_column), "search-vectors")
-    asked = stored(usable(vectors.where(is_query), id_column, vector_column), "search-queries")
+    both = stored(usable(vectors, id_column, vector_column, asked=F.coalesce(is_query, F.lit(False))), "search-vectors")
+    rows, asked = both.drop("asked"), both.where("asked").drop("asked")
     count, queries = rows.count(), asked.count()
     schema = f"query_id long, {id_column} long, score double"
     if not count or not queries:

@@ -14,13 +14,14 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """Columns ``id`` and ``vector`` of the rows that can be compared.
+def usable(vectors: DataFrame, id_column: str, vector_column: str, **others: Column) -> DataFrame:
+    """Columns ``id`` and ``vector``, and ``others``, of the rows that can be compared.
 
     Vectors that ``is_usable`` rejects are left out, and so are null ids and
     vectors of another length than most.
     """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    more = [column.alias(name) for name, column in others.items()]
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), *more)
     rows = rows.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
     lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     return rows.where(F.size("vector") == (lengths[0]["n"] if lengths else 0))
