@@ -3,7 +3,7 @@
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame. Its
 result is stored as Parquet and read again as the next stage's ``docs``, so a
 stopped run can go on from the last finished stage. All stages but the last
-return documents.
+return documents, with all columns as they were.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.llm import language, mixing, packing, quality, queries, text_dedup
-from talkshelf.llm.tables import stored, word_count
+from talkshelf.llm.tables import set_aside, stored, taken_back, word_count
 from talkshelf.sources.tables import read_table
 
 
@@ -26,19 +26,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language.trained(docs)
     if not model.languages:
         return docs.where(language.has_letter(F.col("text")))
-    found = language.with_language(docs.where(~language.in_unknown_script(F.col("text"), model)), model)
-    return found.where("lang_pred != 'und'").select(*docs.columns)
+    known = docs.where(~language.in_unknown_script(F.col("text"), model))
+    found = language.with_language(set_aside(known, "text"), model)
+    return taken_back(found.where("lang_pred != 'und'"), docs, "text")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model, learned from the labels, takes for bad."""
-    found = quality.with_quality(docs, queries.quality_model(spark, docs, tables_dir))
-    return found.where("predicted = 1").select(*docs.columns)
+    found = quality.with_quality(set_aside(docs, "text"), queries.quality_model(spark, docs, tables_dir))
+    return taken_back(found.where("predicted = 1"), docs, "text")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return text_dedup.with_components(docs).where("kept").select(*docs.columns)
+    found = text_dedup.with_components(set_aside(docs, "doc_id", "text"))
+    return taken_back(found.where("kept"), docs, "doc_id", "text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
