@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkshelf.llm import language, mixing, packing, quality, sharding, text_dedup, url_filter, vector_dedup, vector_search, warc
+from talkshelf.llm import language, mixing, packing, page_text, quality, sharding, text_dedup, url_filter, vector_dedup, vector_search, warc
 from talkshelf.llm.tables import stored, word_count
 from talkshelf.sources.storage import run_folder
 from talkshelf.sources.tables import read_table
@@ -106,3 +106,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other embeddings, by inner product, of every twentieth."""
     vectors = read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"])
     return vector_search.nearest(vectors, F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and whatever else surrounds it."""
+    pages = read_table(spark, tables_dir, "pages", ["page_id", "url", "html"])
+    labeller = page_text.trained(page_text.sample_texts(pages, "page_id"))
+    return page_text.with_main_text(pages, labeller).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
