@@ -78,7 +78,7 @@ def transcript_fetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame
 HARVEST_TRANSCRIPTS_SQL = R.harvested_cues("harvested_slugs")
 
 
-def _harvest_store(spark: SparkSession, t: Tables, path: str | None) -> HarvestStore:
+def harvest_store(spark: SparkSession, t: Tables, path: str | None) -> HarvestStore:
     """The store at ``path``, or a new one; a new store starts from the table of attempted slugs."""
     store = HarvestStore(spark, path or run_folder(spark, "harvest"))
     if store.version() < 0:
@@ -94,7 +94,9 @@ def harvest_transcripts(spark: SparkSession, tables_dir: str, store: str | None
     again with the same ``store`` folder, it harvests only what is new.
     """
     t = Tables(spark, tables_dir)
-    return _harvest_store(spark, t, store).run(t.details(), t.responses()).cues
+    harvests = harvest_store(spark, t, store)
+    harvests.run(t.details(), t.responses())
+    return harvests.cues(harvests.version())
 
 
 UPDATED_HARVESTED_SLUGS_SQL = """
@@ -107,7 +109,7 @@ SELECT DISTINCT slug FROM (
 def updated_harvested_slugs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Run a harvest, in the ``store`` folder if given, and return all slugs attempted so far."""
     t = Tables(spark, tables_dir)
-    harvests = _harvest_store(spark, t, store)
+    harvests = harvest_store(spark, t, store)
     harvests.run(t.details(), t.responses())
     return harvests.slugs()
 

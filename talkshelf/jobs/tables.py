@@ -13,20 +13,22 @@ from talkshelf.schemas import (
     EDGE_COLUMNS,
     IMAGE_COLUMNS,
     TAG_COLUMNS,
+    TALK_COLUMNS,
 )
-from talkshelf.sources.csv import read_csv_multiline, read_csv_plain, read_csv_quoted
+from talkshelf.sources.csv import read_csv_plain, read_csv_quoted
+from talkshelf.sources.csv_exports import read_csv_export
 from talkshelf.sources.tables import read_table
 
 log = logging.getLogger("talkshelf")
 
-#: How each catalog table is read from a CSV export; texts of details and cues hold line breaks.
+#: How quotes are escaped in the CSV export of each catalog table; any text may hold line breaks.
 CSV_READERS = {
     "talks": read_csv_quoted,
-    "details": read_csv_multiline,
+    "details": read_csv_quoted,
     "images": read_csv_quoted,
     "tags": read_csv_plain,
     "related_videos": read_csv_plain,
-    "transcripts": read_csv_multiline,
+    "transcripts": read_csv_quoted,
 }
 
 
@@ -36,7 +38,8 @@ class Tables:
     The talk list keeps every column it has (extra columns pass through to
     the documents); the other tables are read with their known columns only.
     With ``format`` ``csv`` the six catalog tables are CSV exports named
-    ``<table>.csv``, each read in its own dialect; empty texts are then null.
+    ``<table>.csv``, each read in its own dialect with its known columns;
+    empty texts are then null.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, format: str = "parquet"):
@@ -48,8 +51,7 @@ class Tables:
 
     def _read(self, name: str, columns: list[str] | None = None) -> DataFrame:
         if self.format == "csv" and name in CSV_READERS:
-            df = CSV_READERS[name](self.spark, f"{self.dir.rstrip('/')}/{name}.csv")
-            return df if columns is None else df.select(*columns)
+            return read_csv_export(self.spark, f"{self.dir.rstrip('/')}/{name}.csv", CSV_READERS[name], columns or TALK_COLUMNS)
         return read_table(self.spark, self.dir, name, columns)
 
     def talks(self) -> DataFrame:

@@ -20,14 +20,17 @@ import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from talkshelf.plans.harvest import Harvest, harvest_work, work_list
 from talkshelf.schemas import CUES_SCHEMA, HARVESTED_SLUGS_SCHEMA
 from talkshelf.sources.csv import read_csv_multiline, write_csv
+from talkshelf.sources.storage import read_if_stored
 
 COMMIT_SCHEMA = "v long, attempt string, has_cues boolean"
 
+#: Read as null instead of the empty field, so that an empty text in quotes stays one.
+NO_TEXT = "\x01"
+
 
 class HarvestStore:
     """Attempted slugs and cue files of all finished runs under ``root``."""
@@ -38,10 +41,8 @@ class HarvestStore:
 
     def _commits(self) -> list[Row]:
         """The record of every finished run, oldest first: three values each."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits").orderBy("v").collect()
-        except AnalysisException:
-            return []
+        commits = read_if_stored(self.spark, f"{self.root}/commits", COMMIT_SCHEMA)
+        return [] if commits is None else commits.orderBy("v").collect()
 
     def _commit(self, version: int, attempt: str, has_cues: bool) -> None:
         record = self.spark.createDataFrame([(version, attempt, has_cues)], COMMIT_SCHEMA)
@@ -67,12 +68,13 @@ class HarvestStore:
         harvested.select("slug").write.parquet(f"{self.root}/slugs/v=0/attempt={attempt}")
         self._commit(0, attempt, False)
 
-    def cues(self) -> DataFrame:
-        """All cues written by committed runs, read back from their CSV files."""
-        paths = [f"{self.root}/cues/v={r.v}/attempt={r.attempt}" for r in self._commits() if r.has_cues]
-        if not paths:
+    def cues(self, version: int | None = None) -> DataFrame:
+        """The cues written by one committed run, or by all, read back unchanged from their CSV files."""
+        commits = [r for r in self._commits() if r.has_cues and version in (None, r.v)]
+        if not commits:
             return self.spark.createDataFrame([], CUES_SCHEMA)
-        return read_csv_multiline(self.spark, paths).select(*CUES_SCHEMA.fieldNames())
+        paths = [f"{self.root}/cues/v={r.v}/attempt={r.attempt}" for r in commits]
+        return read_csv_multiline(self.spark, paths, nullValue=NO_TEXT).select(*CUES_SCHEMA.fieldNames())
 
     def run(self, details: DataFrame, responses: DataFrame) -> Harvest:
         """Harvest every pending slug, write its cues and slugs, then commit the run."""

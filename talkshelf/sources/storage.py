@@ -11,7 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,3 +38,24 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/talkshelf/{job}-{uuid.uuid4().hex}"
+
+
+def stored_rows(rows: DataFrame, step: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back.
+
+    Later steps start from files that outlive any executor, and the work
+    above them runs once.
+    """
+    path = run_folder(rows.sparkSession, step)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """The Parquet rows at ``path``, or None if there is no such folder; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
