@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from talkshelf.jobs import collections, harvest, lookups, quality, streams
+from talkshelf.jobs import collections, discovery, harvest, lookups, quality, shelves, streams
 
-MODULES = (collections, harvest, lookups, quality, streams)
+MODULES = (collections, discovery, harvest, lookups, quality, shelves, streams)
 
 
 def is_job(fn: Callable) -> bool:
