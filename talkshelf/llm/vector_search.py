@@ -15,8 +15,10 @@ from talkshelf.llm.vectors import matrix, usable
 
 #: Rows on which the index is fitted.
 SAMPLE = 16_000
-#: Rows for which the index gets one more list, up to 256 lists.
+#: Rows for which the index gets one more list.
 LIST_ROWS = 1000
+#: Sample rows that a list's centre is fitted on, at least; they bound the number of lists. Longer lists are split over tasks.
+CENTRE_ROWS = 6
 #: Candidates, and queries, that meet in one task at most, up to chance.
 BLOCK = 4096
 #: Dimensions that are added between two tests of a candidate.
@@ -78,7 +80,7 @@ def fitted(rows: DataFrame, count: int, neighbours: int, target_recall: float, s
     rotation = np.linalg.qr(random.normal(size=(vectors.shape[1] + 1,) * 2))[0]
     index = Index(norm, rotation, np.empty(0), 1, np.empty(0), np.empty(0))
     points = index.candidates(vectors)
-    centres = points[random.choice(len(points), min(len(points), max(1, min(256, count // LIST_ROWS))), replace=False)]
+    centres = points[random.choice(len(points), min(len(points), max(1, min(len(points) // CENTRE_ROWS, count // LIST_ROWS))), replace=False)]
     for _ in range(8):
         nearest = squared_distances(points, centres).argmin(1)
         centres = np.stack([points[nearest == i].mean(0) if (nearest == i).any() else centres[i] for i in range(len(centres))])
@@ -154,8 +156,9 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, target_r
     Every row is in the index, and all results come from its lists. The sample
     the index was fitted on only gives each query a limit. A query with too few
     results in the lists nearest to it goes on to further lists, and at last
-    through all of them without a limit. Lists and queries are dealt to blocks,
-    so no task holds a whole list.
+    through all of them without a limit. A list's rows and the queries that
+    probe it are dealt to blocks, each two of which meet in one task; so no task
+    holds a whole list, and a list is copied only for its own queries.
     """
     both = stored(usable(vectors, id_column, vector_column, asked=F.coalesce(is_query, F.lit(False))), "search-vectors")
     rows, asked = both.drop("asked"), both.where("asked").drop("asked")
@@ -171,9 +174,14 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, target_r
             yield frame.assign(list=squared_distances(index.candidates(matrix(frame["vector"])), index.centres).argmin(1))
 
     listed = stored(rows.mapInPandas(assign, f"id long, vector {vector_type}, list int"), "search-lists")
-    sizes = {r["list"]: -(-r["count"] // BLOCK) for r in listed.groupBy("list").count().collect()}
-    parts = F.get(F.array(*[F.lit(sizes.get(i, 1)) for i in range(len(index.centres))]), F.col("list"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+
+    def blocks(members: DataFrame) -> Column:
+        """The number of blocks that each list's members fill; 0 for a list without any."""
+        sizes = {r["list"]: -(-r["count"] // BLOCK) for r in members.groupBy("list").count().collect()}
+        return F.get(F.array(*[F.lit(sizes.get(i, 0)) for i in range(len(index.centres))]), F.col("list"))
+
+    parts = blocks(listed)
+    every = lambda n: F.explode(F.when(n > 0, F.sequence(F.lit(0), n - 1)))
     keys = ["list", "part", "query_part"]
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
@@ -193,7 +201,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, target_r
             found.append(pd.DataFrame({"query_id": own_ids[q[kept]], id_column: ids[c[kept]], "score": scores[kept]}))
         return pd.concat(found)
 
-    def probed(asked: DataFrame, queries: int, first: int, last: int, limited: bool) -> DataFrame:
+    def probed(asked: DataFrame, first: int, last: int, limited: bool) -> DataFrame:
         """What ``asked`` find in their nearest lists from number ``first`` to before ``last``."""
 
         def start(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -203,11 +211,11 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, target_r
                 lists = np.argsort(squared_distances(index.queries(vectors), index.centres), 1)[:, first:last]
                 yield frame.assign(limit=limits, lists=list(lists))
 
-        query_parts = -(-queries // BLOCK)
-        candidates = listed.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("query_part", every(F.lit(query_parts)))
         probing = asked.mapInPandas(start, f"id long, vector {vector_type}, limit double, lists array<int>")
-        probing = probing.withColumn("list", F.explode("lists")).drop("lists").withColumn("part", every(parts))
-        probing = probing.withColumn("query_part", F.pmod(F.xxhash64("id"), F.lit(query_parts)).cast("int"))
+        probing = stored(probing.withColumn("list", F.explode("lists")).drop("lists"), "search-probes")
+        query_parts = blocks(probing)
+        candidates = listed.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn("query_part", every(query_parts))
+        probing = probing.withColumn("query_part", F.pmod(F.xxhash64("id"), query_parts).cast("int")).withColumn("part", every(parts))
         return probing.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(search, schema)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), id_column))
@@ -216,7 +224,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, target_r
         last = 0
         while queries and last < len(index.centres):
             first, last = last, max(index.probes, 2 * last)
-            found = results.select("query_id", id_column, "score").unionByName(probed(asked, queries, first, last, limited))
+            found = results.select("query_id", id_column, "score").unionByName(probed(asked, first, last, limited))
             found = found.groupBy("query_id", id_column).agg(F.max("score").alias("score")).withColumn("rank", rank)
             results = stored(found.where(F.col("rank") <= neighbours).select("query_id", "rank", id_column, "score"), "search-results")
             complete = results.where(F.col("rank") == min(neighbours, count - 1)).select(F.col("query_id").alias("id"))

@@ -65,6 +65,14 @@ def test_nearest_vectors_are_the_true_ones(spark):
     assert vector_search.nearest(spark.createDataFrame([], VECTORS), F.lit(True)).count() == 0
 
 
+def test_a_query_of_another_length_takes_no_part(spark):
+    rows = [(i, [1.0, float(i)], "") for i in range(1, 6)] + [(0, [1.0, 2.0, 3.0], "")]
+    found = vector_search.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") == 0)
+    assert found.count() == 0
+    found = vector_search.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") < 2, neighbours=2).collect()
+    assert [(r.query_id, r.vec_id) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 5), (1, 4)]
+
+
 def test_nearest_vectors_come_from_many_lists(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SAMPLE", 400)
     monkeypatch.setattr(vector_search, "LIST_ROWS", 60)

@@ -121,6 +121,11 @@ def test_best_labels_equal_the_best_of_all_labelings():
     assert language.best_labels(scores, np.array([0, 7]), 2.0).tolist() == max(ways, key=value)
 
 
+def test_more_than_256_languages():
+    scores = np.eye(300, dtype=np.float32)[[290, 290, 34]] * 50
+    assert language.best_labels(scores, np.array([0, 2, 3]), 2.0).tolist() == [290, 290, 34]
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, t if i % 3 else t.upper().replace(" ", "!! "), float(i % 3 > 0)) for i, t in enumerate(made_up(9, 600)) if len(t) > 20]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label double")
