@@ -1,16 +1,14 @@
-"""Flatten transcript API responses continuously, keeping each video's latest fetch.
-
-A streaming aggregate keeps, per internal id, the greatest
-``(fetched_at, body)`` seen so far, so arrival order and exact repeats do not
-matter. In update mode each micro-batch emits the ids whose state it
-touched; ``foreachBatch`` writes their cues, or one marker row for an id whose
-latest response has no cues, into a new attempt folder of that batch, then
-records the attempt in a commit table. A batch run again after a failure
-writes a new attempt and nothing is overwritten; since a replayed batch has
-the same content, readers use one committed attempt per batch. The
-checkpoint makes a restart resume after the last batch the stream committed.
-
-The current cue table is the rows of each id's newest committed batch.
+"""Flatten transcript API responses continuously, and read each video's latest fetch.
+
+The stream keeps no state. Each micro-batch writes the cues of its responses,
+one row per video, into a new attempt folder of that batch, then records the
+attempt in a commit table. A batch run again after a failure writes a new
+attempt and nothing is overwritten; since a replayed batch has the same
+content, readers use one committed attempt per batch. The checkpoint makes a
+restart resume after the last batch the stream committed.
+
+Which fetch of a video is the latest is decided when the cues are read, so
+responses may arrive late, repeatedly and in any order.
 """
 
 from __future__ import annotations
@@ -20,29 +18,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from talkshelf.functions.responses import cues, parse_response
+from talkshelf.operators.dedup import latest_per_key
+from talkshelf.sources.storage import read_if_stored
 
 
-def latest_per_video(responses: DataFrame) -> DataFrame:
-    """Streaming ``(interalId, fetched_at, body)`` of the greatest fetch per id."""
-    return responses.groupBy("interalId").agg(F.max(F.struct("fetched_at", "body")).alias("_latest")).select(
-        "interalId", "_latest.fetched_at", "_latest.body"
-    )
+FETCHES = "interalId string, fetched_at timestamp, body string, cues array<struct<time:string,text:string>>, batch long, attempt string"
 
 
-def cue_rows(latest: DataFrame) -> DataFrame:
-    """``(interalId, is_cue, pos, time, text)``; an id without cues gets one marker row."""
-    parsed = latest.select("interalId", cues(parse_response(F.col("body"))).alias("_cues"))
-    exploded = parsed.select("interalId", F.posexplode_outer("_cues").alias("pos", "_cue"))
-    return exploded.select(
-        "interalId",
-        F.col("pos").isNotNull().alias("is_cue"),
-        "pos",
-        F.col("_cue.time").alias("time"),
-        F.col("_cue.text").alias("text"),
-    )
+def fetches(responses: DataFrame) -> DataFrame:
+    """``(interalId, fetched_at, body, cues)`` of the latest of these responses per video."""
+    latest = latest_per_key(responses.select("interalId", "fetched_at", "body"), "interalId", "fetched_at", "body")
+    return latest.withColumn("cues", cues(parse_response(F.col("body"))))
 
 
 def start_harvest_stream(
@@ -53,30 +41,28 @@ def start_harvest_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        cue_rows(batch).write.parquet(f"{out}/cues/batch={batch_id}/attempt={attempt}")
+        fetches(batch).write.parquet(f"{out}/fetches/batch={batch_id}/attempt={attempt}")
         commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
         commit.write.parquet(f"{out}/commits/batch={batch_id}/attempt={attempt}")
 
-    writer = (
-        latest_per_video(responses)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    writer = responses.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
 def current_cues(spark: SparkSession, output_path: str) -> DataFrame:
-    """``(interalId, time, text)``: the cues of each id's latest response so far."""
+    """``(interalId, time, text)``: the cues of each id's latest response so far.
+
+    Of fetches at the same time the one with the greatest body counts. The time
+    alone decides first, so bodies and cues of older fetches are never moved.
+    """
     out = output_path.rstrip("/")
-    try:
-        commits = spark.read.parquet(f"{out}/commits").select("batch", "attempt")
-        written = spark.read.parquet(f"{out}/cues")
-    except AnalysisException:
+    commits = read_if_stored(spark, f"{out}/commits", "batch long, attempt string")
+    if commits is None:
         return spark.createDataFrame([], "interalId string, time string, text string")
     chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    committed = written.join(chosen, ["batch", "attempt"])
-    newest = committed.groupBy("interalId").agg(F.max("batch").alias("batch"))
-    return committed.join(newest, ["interalId", "batch"]).where("is_cue").select("interalId", "time", "text")
+    committed = spark.read.schema(FETCHES).parquet(f"{out}/fetches").join(chosen, ["batch", "attempt"])
+    newest = committed.groupBy("interalId").agg(F.max("fetched_at").alias("fetched_at"))
+    latest = committed.join(newest, ["interalId", "fetched_at"]).groupBy("interalId").agg(F.max_by("cues", "body").alias("cues"))
+    return latest.select("interalId", F.inline("cues"))
