@@ -19,3 +19,8 @@ def words(text: Column) -> Column:
 def phrase_words(phrase: str) -> list[str]:
     """The words of a phrase that a caller gives; combining marks count as letters of a word."""
     return re.findall(r"(?:[^\W_]|[̀-ͯ])+", phrase.lower())
+
+
+def trimmed(text: Column) -> Column:
+    """The text without white space at its ends: spaces, tabs, line breaks and no-break spaces."""
+    return F.regexp_replace(text, r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")

@@ -143,3 +143,17 @@ def build_transcripts_from_harvest(spark: SparkSession, tables_dir: str) -> Data
     cues = H.harvest_transcripts(t.details(), t.responses())
     docs = D.build_transcripts(t.talks(), t.details(), t.images(), t.tags(), cues)
     return store_documents(spark, docs, "transcripts-from-harvest", TRANSCRIPT_DOCUMENT)
+
+
+#: The time of the check, 21 May 2024 UTC, and the greatest age of a response: 8 days.
+CHECKED_AT, MAX_AGE = 1_716_249_600, 8 * 86_400
+
+STALE_RESPONSES_SQL = f"""
+SELECT l.interalId, l.fetched_at, CASE WHEN u.interalId IS NULL THEN 'unusable' ELSE 'old' END AS reason
+FROM ({R.LATEST_RESPONSES}) l LEFT JOIN ({R.usable(R.LATEST_RESPONSES)}) u ON u.interalId = l.interalId
+WHERE u.interalId IS NULL OR epoch(l.fetched_at) < {CHECKED_AT - MAX_AGE}"""
+
+
+def stale_responses(spark: SparkSession, tables_dir: str, now: int = CHECKED_AT, max_age: int = MAX_AGE) -> DataFrame:
+    """Internal ids whose latest stored response is unusable or too old, to fetch them again."""
+    return H.stale_responses(Tables(spark, tables_dir).responses(), now, max_age)

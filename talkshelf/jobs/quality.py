@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talkshelf.jobs.tables import Tables
 from talkshelf.operators import audits
 from talkshelf.operators.projection import filter_key_present
+from talkshelf.sources.storage import run_folder
+from talkshelf.sources.tables import table_path
 
 KEY_AUDIT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS n_rows, count(id) AS n_with_key FROM {name}"
@@ -87,3 +92,29 @@ GROUP BY slug HAVING count(DISTINCT id) > 1"""
 def slug_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slugs shared by several talk ids, of which the harvester fetches one."""
     return audits.slug_conflicts(Tables(spark, tables_dir).details())
+
+
+LOST_ROWS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS source, id AS row_key, count(*) AS n_rows FROM {name} WHERE id NOT IN (SELECT id FROM talks WHERE id IS NOT NULL) GROUP BY id" for name in ("details", "images", "tags", "transcripts")]
+    + [
+        """SELECT 'related_videos', internalId, count(*) FROM related_videos
+WHERE internalId NOT IN (SELECT interalId FROM details WHERE interalId IS NOT NULL AND id IN (SELECT id FROM talks WHERE id IS NOT NULL))
+GROUP BY internalId"""
+    ]
+)
+
+
+def lost_rows(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Keys of rows that reach no document, per table, with their number.
+
+    The rows themselves are set aside as one Parquet table per name in a new
+    folder, or in ``store``, which must not hold them yet.
+    """
+    t, folder = Tables(spark, tables_dir), store or run_folder(spark, "lost-rows")
+    parts = []
+    for name, rows in audits.lost_rows(t.talks(), t.details(), t.images(), t.tags(), t.edges(), t.cues()).items():
+        rows.write.parquet(table_path(folder, name))
+        key = "internalId" if name == "related_videos" else "id"
+        kept = spark.read.schema(rows.schema).parquet(table_path(folder, name))
+        parts.append(kept.groupBy(F.col(key).alias("row_key")).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("source"), "row_key", "n_rows"))
+    return reduce(DataFrame.unionByName, parts)

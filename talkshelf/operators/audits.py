@@ -73,3 +73,16 @@ def slug_conflicts(details: DataFrame) -> DataFrame:
         .select("slug", F.array_size("ids").cast("bigint").alias("n_ids"), "ids")
         .where(F.col("n_ids") > 1)
     )
+
+
+def lost_rows(talks: DataFrame, details: DataFrame, images: DataFrame, tags: DataFrame, edges: DataFrame, cues: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each child table that reach no document, unchanged.
+
+    A row is lost if no talk has its id. A watch-next edge is lost if its source
+    is no internal id of a known talk; its own talk id and its target play no
+    part.
+    """
+    children = {"details": details, "images": images, "tags": tags, "transcripts": cues}
+    lost = {name: rows.join(talks.select("id"), "id", "left_anti").select(*rows.columns) for name, rows in children.items()}
+    known = known_internal_ids(talks, details).withColumnRenamed("interalId", "internalId")
+    return lost | {"related_videos": edges.join(known, "internalId", "left_anti").select(*edges.columns)}

@@ -30,6 +30,19 @@ def responses_with_transcript(responses: DataFrame) -> DataFrame:
     return responses.where(is_usable(parse_response(F.col("body"))))
 
 
+def stale_responses(responses: DataFrame, now: int, max_age: int) -> DataFrame:
+    """``(interalId, fetched_at, reason)`` of videos whose latest response should be fetched again.
+
+    It is ``unusable`` if it carries no transcript, whatever its age, and
+    ``old`` if it was fetched more than ``max_age`` seconds before ``now``, in
+    seconds since 1970 UTC.
+    """
+    unusable = ~is_usable(parse_response(F.col("body")))
+    old = F.col("fetched_at") < F.timestamp_seconds(F.lit(now - max_age))
+    reason = F.when(unusable, "unusable").when(old, "old")
+    return latest_responses(responses).select("interalId", "fetched_at", reason.alias("reason")).where("reason is not null")
+
+
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """``(interalId, fetched_at, time, text)``: one row per cue of every usable response."""
     parsed = responses.select("interalId", "fetched_at", parse_response(F.col("body")).alias("_p"))

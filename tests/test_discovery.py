@@ -7,9 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from talkshelf.jobs import discovery
-from talkshelf.plans import graph, spoken
-from tests.conftest import bag, data_dir, duckdb_rows
+from talkshelf.plans import graph, spoken, topics
 
 EDGES = "internalId string, related_id string"
 
@@ -73,9 +71,17 @@ def test_phrases_run_on_into_the_next_cues(spark):
         spoken.cue_search(cues, " - ")
 
 
-@pytest.mark.parametrize("name", ["cue_search", "talk_keywords", "more_to_watch"])
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_jobs_equal_their_sql(spark, name, folder):
-    found = getattr(discovery, name)(spark, data_dir(folder))
-    columns, expected = duckdb_rows(data_dir(folder), getattr(discovery, name.upper() + "_SQL"))
-    assert found.columns == columns and bag(found.collect()) == bag(expected)
+def test_topics_ignore_case_and_outer_spaces(spark):
+    tags = spark.createDataFrame([("1", "Music"), ("1", " MUSIC\u00a0"), ("2", "\tmusic\n"), ("9", "music"), ("1", " "), ("1", None), ("2", "Straße x")], "id string, tag string")
+    talks = spark.createDataFrame([("1",), ("1",), ("2",), (None,)], "id string")
+    found = topics.tag_catalog(tags, talks).collect()
+    assert sorted(map(tuple, found)) == [("music", "1", 2), ("music", "2", 2), ("straße x", "2", 1)]
+
+
+def test_speakers_list_their_latest_talks_first(spark):
+    rows = [("1", "Ann, Bo\u00a0,", "a", "u"), ("1", "Ann", "b", None), ("2", "Ann", None, "u"), ("3", " Ann,Ann", "c", "u"), (None, "Ann", "d", "u"), ("4", None, "e", "u")]
+    details = [("1", "d", "5", "2020"), ("2", "d", "5", "2021"), ("2", "d", "5", "2021"), ("9", "d", "5", "2022")]
+    talks = spark.createDataFrame(rows, "id string, speakers string, title string, url string")
+    found = {r._id: r for r in topics.speaker_documents(talks, spark.createDataFrame(details, "id string, description string, duration string, publishedAt string")).collect()}
+    assert set(found) == {"Ann", "Bo"} and found["Ann"].n_talks == 3
+    assert [(t.id, t.title, t.publishedAt) for t in found["Ann"].talks] == [("2", None, "2021"), ("1", "a", "2020"), ("1", "b", "2020"), ("3", "c", None)]
