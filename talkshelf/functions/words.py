@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from unicodedata import category
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ def words(text: Column) -> Column:
 
 
 def phrase_words(phrase: str) -> list[str]:
-    """The words of a phrase that a caller gives; combining marks count as letters of a word."""
-    return re.findall(r"(?:[^\W_]|[̀-ͯ])+", phrase.lower())
+    """The words of a phrase that a caller gives."""
+    in_word = lambda c: category(c)[0] in "LM" or category(c) == "Nd"
+    return "".join(c if in_word(c) else " " for c in phrase.lower()).split()
 
 
 def trimmed(text: Column) -> Column:
