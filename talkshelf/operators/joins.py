@@ -63,11 +63,6 @@ def attach_related(talks: DataFrame, related: DataFrame) -> DataFrame:
     return talks.join(r, "interalId", "left")
 
 
-def pending_talks(details: DataFrame, done: DataFrame) -> DataFrame:
-    """Detail records whose slug has not been attempted yet."""
-    return pending(details, done, "slug")
-
-
 def pending(entries: DataFrame, done: DataFrame, key: str = "slug") -> DataFrame:
     """Entries whose ``key`` is not in ``done``; a null key matches a null in ``done``."""
     d = done.select(F.col(key).alias("_done"))

@@ -6,16 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep the columns named in ``mapping`` (source -> target), in that order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Remove helper columns such as join keys."""
-    return df.drop(*names)
-
-
 def filter_key_present(df: DataFrame, key: str = "id") -> DataFrame:
     """Rows whose key is not null; an empty or blank key counts as present."""
     return df.where(F.col(key).isNotNull())
@@ -29,8 +19,3 @@ def promote_key(df: DataFrame, key: str = "id", name: str = "_id") -> DataFrame:
 def find_by_id(docs: DataFrame, talk_id: str, key: str = "_id") -> DataFrame:
     """Documents whose key equals ``talk_id`` exactly; pushed into the scan as a filter."""
     return docs.where(F.col(key) == F.lit(str(talk_id)))
-
-
-def select_field(docs: DataFrame, field: str, key: str = "_id") -> DataFrame:
-    """The key and one array field of each document."""
-    return docs.select(key, field)

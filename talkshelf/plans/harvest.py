@@ -133,11 +133,6 @@ def transcript_requests(details: DataFrame, done: DataFrame, language: str = "en
     return fetch_requests(work_list(details, done), language)
 
 
-def updated_slugs(done: DataFrame, attempted: DataFrame) -> DataFrame:
-    """The attempted-slug list after a run: old list plus this run's slugs, once each."""
-    return done.select("slug").unionByName(attempted.select("slug")).distinct()
-
-
 def fetch_requests(work: DataFrame, language: str = "en") -> DataFrame:
     """``(id, slug, interalId, payload)``: the API request to post per work-list entry."""
     return work.where(F.col("interalId").isNotNull()).select(
