@@ -56,8 +56,8 @@ def _mm_ss(minutes: Column, seconds: Column) -> Column:
     return F.concat(padded, F.lit(":"), F.lpad(seconds, 2, "0"))
 
 
-def _sixth(digits: Column) -> tuple[Column, Column]:
-    """Quotient, as text without leading zeros, and remainder of a whole number divided by 6.
+def _divided(digits: Column, divisor: int) -> tuple[Column, Column]:
+    """Quotient, as text without leading zeros, and remainder of a whole number divided by one below 100.
 
     The number is a text of any length. It is divided in blocks of 15 digits
     from the left, each with the remainder of the block before.
@@ -69,8 +69,8 @@ def _sixth(digits: Column) -> tuple[Column, Column]:
 
     def step(state: Column, block: Column) -> Column:
         value = state["rest"] * F.lit(10**width) + F.substring(padded, block * width + 1, F.lit(width)).cast("bigint")
-        quotient = F.lpad(F.call_function("div", value, F.lit(6)).cast("string"), width, "0")
-        return F.struct(F.concat(state["quotient"], quotient).alias("quotient"), (value % 6).alias("rest"))
+        quotient = F.lpad(F.call_function("div", value, F.lit(divisor)).cast("string"), width, "0")
+        return F.struct(F.concat(state["quotient"], quotient).alias("quotient"), (value % divisor).alias("rest"))
 
     done = F.aggregate(F.sequence(F.lit(0), blocks - 1), start, step)
     return F.regexp_replace(done["quotient"], r"\A0+(?=[0-9])", ""), done["rest"]
@@ -88,11 +88,38 @@ def timecode(time: Column | str) -> Column:
     t = _col(time)
     ms = t.try_cast("bigint")
     short = _mm_ss(F.call_function("div", ms, F.lit(60000)).cast("string"), F.call_function("div", ms % 60000, F.lit(1000)).cast("string"))
-    minutes, tens = _sixth(F.substring(t, F.lit(1), F.length(t) - 4))
+    minutes, tens = _divided(F.substring(t, F.lit(1), F.length(t) - 4), 6)
     long = _mm_ss(minutes, (tens * 10 + F.substring(t, -4, 1).cast("bigint")).cast("string"))
     return F.when(is_plain_integer(t), F.when(F.length(t) <= 18, short).otherwise(long))
 
 
+def _next_number(digits: Column) -> Column:
+    """The whole number after one given as text of any length."""
+    nines = F.length(F.regexp_extract(digits, r"9*\z", 0))
+    raised = F.substring(digits, F.length(digits) - nines, F.lit(1)).cast("int") + 1
+    head = F.substring(digits, F.lit(1), F.length(digits) - nines - 1)
+    one_up = F.when(nines == F.length(digits), F.lit("1")).otherwise(F.concat(head, raised.cast("string")))
+    return F.concat(one_up, F.repeat(F.lit("0"), nines))
+
+
+def clock_time(digits: Column, after: int = 0) -> Column:
+    """``HH:MM:SS.mmm`` for the moment ``after`` milliseconds past a time, with more hour digits where needed.
+
+    ``digits`` is the time in milliseconds without leading zeros, at any
+    length; ``after`` is less than an hour.
+    """
+    hour = 3_600_000
+    ms = digits.try_cast("bigint") + after
+    hours, rest = _divided(F.substring(digits, F.lit(1), F.length(digits) - 5), 36)
+    late = rest * 100_000 + F.substring(digits, -5, 5).cast("bigint") + after
+    short = F.length(digits) <= 18
+    hours = F.when(short, F.call_function("div", ms, F.lit(hour)).cast("string")).when(late < hour, hours).otherwise(_next_number(hours))
+    within = F.when(short, ms % hour).otherwise(late % hour)
+    part = lambda unit, size, width: F.lpad((F.call_function("div", within, F.lit(unit)) % size).cast("string"), width, "0")
+    padded = F.when(F.length(hours) < 2, F.concat(F.lit("0"), hours)).otherwise(hours)
+    return F.concat(padded, F.lit(":"), part(60_000, 60, 2), F.lit(":"), part(1000, 60, 2), F.lit("."), part(1, 1000, 3))
+
+
 def blank_if_null(c: Column | str) -> Column:
     """The value, or ``''`` where it is null, as the clients display it."""
     return F.coalesce(_col(c), F.lit(""))

@@ -10,6 +10,7 @@ from talkshelf.jobs.tables import Tables, report_talk_keys
 from talkshelf.operators.client import with_timecode
 from talkshelf.operators.nesting import collect_images, collect_tags, collect_transcript
 from talkshelf.plans import documents as D
+from talkshelf.plans.subtitles import subtitles
 from talkshelf.schemas import (
     CATALOG_DOCUMENT,
     CUE_COLUMNS,
@@ -21,7 +22,8 @@ from talkshelf.schemas import (
 from talkshelf.sources.csv import read_csv_multiline, write_csv
 from talkshelf.sources.documents import read_documents, write_documents
 from talkshelf.sources.json import read_json_lines_text, write_json_lines
-from talkshelf.sources.storage import run_folder
+from talkshelf.sources.storage import run_folder, stored_rows
+from talkshelf.sources.subtitles import write_subtitles
 
 
 def store_documents(spark: SparkSession, docs: DataFrame, job: str, schema, **kwargs) -> DataFrame:
@@ -260,3 +262,28 @@ def export_cues_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "cues-csv")
     write_csv(cues, path)
     return read_csv_multiline(spark, path).select(*CUE_COLUMNS)
+
+
+# -- subtitle files ---------------------------------------------------------------
+
+EXPORT_SUBTITLES_SQL = r"""
+WITH shown AS (
+  SELECT DISTINCT id, time, text, CAST(time AS HUGEINT) AS ms FROM transcripts
+  WHERE regexp_full_match(time, '[0-9]+') AND NOT regexp_full_match(text, '[\s\x0B\p{Z}]*')),
+ends AS (SELECT id, ms, coalesce(lead(ms) OVER (PARTITION BY id ORDER BY ms), ms + 5000) AS until FROM (SELECT DISTINCT id, ms FROM shown)),
+lines AS (
+  SELECT s.*, e.until, list_filter(list_transform(regexp_split_to_array(s.text, '[\r\n]'),
+           lambda line: regexp_replace(line, '^[\s\x0B\p{Z}]+|[\s\x0B\p{Z}]+$', '', 'g')), lambda line: line <> '') AS kept
+  FROM shown s JOIN ends e ON e.id = s.id AND e.ms = s.ms)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY ms, text, time) AS position,
+       printf('%02d:%02d:%02d.%03d', CAST(ms // 3600000 AS BIGINT), CAST(ms // 60000 % 60 AS BIGINT), CAST(ms // 1000 % 60 AS BIGINT), CAST(ms % 1000 AS BIGINT)) AS start_time,
+       printf('%02d:%02d:%02d.%03d', CAST(until // 3600000 AS BIGINT), CAST(until // 60000 % 60 AS BIGINT), CAST(until // 1000 % 60 AS BIGINT), CAST(until % 1000 AS BIGINT)) AS end_time,
+       replace(replace(replace(array_to_string(kept, chr(10)), '&', '&amp;'), '<', '&lt;'), '>', '&gt;') AS text
+FROM lines"""
+
+
+def export_subtitles(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every talk's transcript as a WebVTT file in ``folder``, a new one by default; return all cues in them."""
+    rows = stored_rows(subtitles(Tables(spark, tables_dir).cues()), "subtitles")
+    write_subtitles(rows, folder or run_folder(spark, "subtitle-files"))
+    return rows

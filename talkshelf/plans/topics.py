@@ -1,11 +1,13 @@
-"""Talks by topic and by speaker."""
+"""Talks by topic and by speaker, and suggestions by shared topics."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkshelf.functions.words import trimmed
+from talkshelf.operators.skew import spread_join
+from talkshelf.sources.storage import stored_rows
 
 
 def tag_catalog(tags: DataFrame, talks: DataFrame) -> DataFrame:
@@ -35,3 +37,53 @@ def speaker_documents(talks: DataFrame, details: DataFrame) -> DataFrame:
     )
     found = listed.groupBy("_id").agg(F.count_distinct("talk.id").alias("n_talks"), F.sort_array(F.collect_list("talk")).alias("talks"))
     return found.withColumn("talks", F.array_sort("talks", later))
+
+
+def fill_watch_next(talks: DataFrame, details: DataFrame, tags: DataFrame, edges: DataFrame, per_talk: int = 6) -> DataFrame:
+    """``(id, position, suggested_id, n_shared, score)``: suggestions for talks without a watch-next list.
+
+    A talk gets the ``per_talk`` talks with the greatest score: the sum, over
+    the ``n_shared`` topics that both have, of the logarithm of all talks over
+    the talks of that topic. Ties go to the smaller id. Only talks with a title
+    and a description are suggested. A talk without topics gets nothing.
+
+    Talks with the same topics are alike, so what is compared are distinct sets
+    of topics, each standing for its first few talks. They meet on the topics
+    that can decide: if enough talks share a rare topic, those that share
+    only common ones, too light even together, are never looked at.
+    """
+    known = talks.where("id is not null")
+    n_talks = known.agg(F.count_distinct("id")).first()[0]
+    listed = details.where("interalId is not null").join(edges.select(F.col("internalId").alias("interalId")), "interalId", "left_semi")
+    asking = known.select("id").distinct().join(listed.select("id"), "id", "left_anti").withColumn("asks", F.lit(True))
+    complete = details.where("description is not null").select("id")
+    offered = known.where("title is not null").select("id").distinct().join(complete, "id", "left_semi").withColumn("offered", F.lit(True))
+
+    named = stored_rows(tag_catalog(tags, talks).join(offered, "id", "left"), "talk-topics")
+    choice = named.groupBy("tag").agg(F.count("offered").alias("n_offered"))
+    topics = F.sort_array(F.collect_list(F.struct("n_talks", "tag", "n_offered"))).alias("topics")
+    sets = named.join(choice, "tag").groupBy("id", "offered").agg(topics).join(asking, "id", "left")
+    sets = stored_rows(sets, "topic-sets")
+
+    weight = lambda topic: F.log(F.lit(n_talks) / topic["n_talks"])
+    total = lambda topics: F.aggregate(topics, F.lit(0.0), lambda sum, topic: sum + weight(topic))
+    # One more than needed everywhere, as a talk may find itself.
+    alike = F.row_number().over(Window.partitionBy("topics").orderBy("id"))
+    few = sets.where("offered").withColumn("_n", alike).where(F.col("_n") <= per_talk + 1).groupBy("topics").agg(F.collect_list("id").alias("ids"))
+    few = few.select(F.explode("topics.tag").alias("tag"), F.col("topics.tag").alias("tags"), "ids")
+    # Topics come rarest first. Some scores surely reach "sure"; rounding moves each by less than a millionth.
+    sure = F.array_max(F.transform(F.filter("topics", lambda topic: topic["n_offered"] > per_talk), weight))
+    from_here = lambda at: total(F.slice("topics", at + 1, F.size("topics")))
+    wanted = sets.where("asks").select("topics").distinct().withColumn("sure", F.coalesce(sure, F.lit(0.0)))
+    deciding = F.filter("topics", lambda topic, at: from_here(at) >= F.col("sure") - 2e-6)
+    wanted = wanted.select(F.explode(F.transform(deciding, lambda topic: topic["tag"])).alias("tag"), "topics")
+
+    shared = F.filter("topics", lambda topic: F.array_contains("tags", topic["tag"]))
+    met = spread_join(few, wanted, "tag", salt_by=["tags"]).withColumn("shared", shared)
+    once = met.where(F.col("shared")[0]["tag"] == F.col("tag"))
+    scored = once.select("topics", F.explode("ids").alias("suggested_id"), F.size("shared").cast("bigint").alias("n_shared"), F.round(total("shared"), 6).alias("score"))
+
+    best = lambda key: F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "suggested_id")).cast("bigint")
+    leading = scored.withColumn("position", best("topics")).where(F.col("position") <= per_talk + 1).drop("position")
+    found = sets.where("asks").select("id", "topics").join(leading, "topics").where("id <> suggested_id").drop("topics")
+    return found.withColumn("position", best("id")).where(F.col("position") <= per_talk).select("id", "position", "suggested_id", "n_shared", "score")

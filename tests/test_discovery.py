@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -85,3 +86,26 @@ def test_speakers_list_their_latest_talks_first(spark):
     found = {r._id: r for r in topics.speaker_documents(talks, spark.createDataFrame(details, "id string, description string, duration string, publishedAt string")).collect()}
     assert set(found) == {"Ann", "Bo"} and found["Ann"].n_talks == 3
     assert [(t.id, t.title, t.publishedAt) for t in found["Ann"].talks] == [("2", None, "2021"), ("1", "a", "2020"), ("1", "b", "2020"), ("3", "c", None)]
+
+
+@pytest.mark.parametrize("n_topics", [4, 60])
+def test_suggestions_by_topic_equal_a_plain_search(spark, n_topics):
+    draw = random.Random(n_topics)
+    ids = [str(i) for i in range(300)]
+    tags = [(i, f"t{int(n_topics * draw.random() ** 3)}") for i in ids[:290] for _ in range(draw.randrange(6))] + [("404", "t0"), ("1", "T0 ")]
+    talks = [(i, None if i.endswith("7") else "title") for i in ids] + [(None, "title"), ("5", None)]
+    details = [(i, f"i{i}", None if i.endswith("3") else "text") for i in ids if not i.endswith("9")] + [("2", None, None)]
+    edges = [(f"i{i}",) for i in ids if draw.random() < 0.6]
+    frames = [(talks, "id string, title string"), (details, "id string, interalId string, description string"), (tags, "id string, tag string"), (edges, "internalId string")]
+    found = topics.fill_watch_next(*[spark.createDataFrame(rows, schema) for rows, schema in frames]).collect()
+
+    of = {i: {tag.strip().lower() for j, tag in tags if i == j} for i in ids}
+    weight = {tag: math.log(300 / sum(tag in own for own in of.values())) for tag in set().union(*of.values())}
+    offered = [i for i in ids if i[-1] not in "379"]
+    want = []
+    for i in ids:
+        if (f"i{i}",) not in edges or i.endswith("9"):
+            scored = [(-round(sum(weight[t] for t in of[i] & of[j]), 6), j, len(of[i] & of[j])) for j in offered if j != i and of[i] & of[j]]
+            want += [(i, at, j, n, -score) for at, (score, j, n) in enumerate(sorted(scored)[:6], 1)]
+    assert [tuple(r)[:4] for r in sorted(found)] == [row[:4] for row in sorted(want)]
+    assert np.allclose([r.score for r in sorted(found)], [row[4] for row in sorted(want)], atol=2e-6)
