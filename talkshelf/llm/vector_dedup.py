@@ -180,8 +180,9 @@ def with_links(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_i
 
     Equal vectors are one weighted point. Points go to the nearest of some
     centres, in blocks of about ``BLOCK``; each block gets a cover tree once.
-    Every two blocks then meet in one task, but a point goes only where the
-    radius of the other cell lets it find a partner. The result is exact.
+    Every two blocks then meet in one task, but a point goes only where it may
+    find a partner: the radius of the other cell must reach it, and it must lie
+    close enough to the plane between the two cells. The result is exact.
     Vectors without any structure leave the bounds nothing to prune, and the
     work then grows with the square of their number.
     """
@@ -207,6 +208,7 @@ def with_links(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_i
     firsts = np.cumsum(blocks) - blocks
     radii = np.array([extent[c]["radius"] if c in extent else -9.0 for c in range(cells)])
     reach = (2 - 2 * cosine) ** 0.5
+    gaps = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
     lookup = F.array(*[F.struct(F.lit(int(f)).alias("first"), F.lit(int(max(n, 1))).alias("n")) for f, n in zip(firsts, blocks)])
     cell = F.get(lookup, F.col("cell"))
     blocked = celled.withColumn("block", (cell["first"] + F.pmod(F.xxhash64("id"), cell["n"])).cast("int"))
@@ -219,8 +221,10 @@ def with_links(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_i
 
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            away = np.sqrt(np.maximum(0, 2 - 2 * unit(matrix(frame["vector"])) @ centres.T))
-            cells_near = away <= radii + reach + SLACK
+            cosines = unit(matrix(frame["vector"])) @ centres.T
+            # A partner is no nearer to this cell's centre than to its own, so the plane between them is within reach.
+            beyond = cosines.max(1, keepdims=True) - cosines <= reach * gaps[cosines.argmax(1)] + SLACK
+            cells_near = beyond & (np.sqrt(np.maximum(0, 2 - 2 * cosines)) <= radii + reach + SLACK)
             others = [np.flatnonzero(np.repeat(row, blocks)) for row in cells_near]
             at = np.repeat(np.arange(len(frame)), [len(o) for o in others])
             other = np.concatenate(others)
