@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from talkshelf.llm.tables import numbered, stored
 
+#: Pieces of equal length that one task ranks.
+RANKED_PIECES = 100_000
 #: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 #: Token ids that a worker gathers before it hands them on.
@@ -188,7 +190,8 @@ def packed(pieces: DataFrame, order: list[str], capacity: int = 2048) -> DataFra
             at[rows] = bounds[n] + np.searchsorted(starts[bounds[n] : bounds[n + 1]], rank.to_numpy()[rows], "right") - 1
         return pd.DataFrame({"sequence_id": firsts[at] + rank.to_numpy() - starts[at], "offset": offsets[at]})
 
-    ranked = numbered(pieces, "_rank", order, ["length"], buckets=64)
+    buckets = max(64, -(-max(histogram.values(), default=0) // RANKED_PIECES))
+    ranked = numbered(pieces, "_rank", order, ["length"], buckets)
     placed = ranked.withColumn("_place", place("length", "_rank"))
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
