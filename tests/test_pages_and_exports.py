@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from talkshelf.functions.cues import time_bucket, time_order_key
-from talkshelf.jobs import collections
+from talkshelf.jobs import collections, lookups
 from talkshelf.operators.nesting import collect_transcript
 from talkshelf.operators.paging import paginate_items, paginate_rows
 from talkshelf.sources.csv import write_csv
+from talkshelf.sources.ordered import read_page, write_ordered
+from talkshelf.sources.shelf import Shelf
 from talkshelf.sources.tables import read_table
 from tests.conftest import bag, data_dir
 
@@ -52,3 +54,24 @@ def test_watch_next_and_transcripts_from_csv_exports_equal_those_from_parquet(sp
     for build in (collections.build_watch_next, collections.build_transcripts):
         found, want = build(spark, scratch, format="csv"), build(spark, scratch)
         assert found.count() > 0 and bag(found.collect()) == bag(want.collect())
+
+
+def test_any_page_is_read_from_the_ranges_that_hold_it(spark, scratch):
+    ids = [None, *map(str, range(1000))]
+    rows = spark.createDataFrame([(i, f"title {i}") for i in ids], "_id string, title string").repartition(3)
+    shelf = Shelf(spark, scratch)
+    write_ordered(shelf, "pages", rows, ranges=16)
+    in_order = [None, *sorted(ids[1:])]
+    for page, per_page in [(1, 10), (2, 10), (7, 37), (100, 10), (101, 10), (102, 10), (1, 5000), (3, 400)]:
+        found = read_page(shelf, "pages", rows.schema, page, per_page)
+        assert [r._id for r in found.collect()] == in_order[per_page * (page - 1) : per_page * page]
+        if per_page == 10:
+            assert len({f.rsplit("/", 2)[1] for f in found.inputFiles()}) <= 2
+    write_ordered(shelf, "none", rows.limit(0))
+    assert read_page(shelf, "none", rows.schema).count() == 0
+
+
+def test_stored_pages_equal_those_of_the_whole_collection(spark, scratch):
+    for page in (1, 2, 5, 1000):
+        found, want = (lookups.document_page(spark, data_dir("odd"), page, 7, store).collect() for store in (scratch, None))
+        assert found == want
