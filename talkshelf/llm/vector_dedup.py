@@ -15,21 +15,39 @@ from talkshelf.llm.vectors import matrix, unit, usable
 
 #: Distances on the unit sphere within which a node covers its children, level by level.
 RADII = (1.0, 0.5, 0.25, 0.125)
-#: Vectors in one tree.
-BLOCK = 8192
-#: Rows of a distance matrix that are held at once.
-ROWS = 1024
+#: Vectors in one tree, and in one of a table so large that more trees would mean too many copies of every vector.
+BLOCK, LARGE_BLOCK = 8192, 32768
+#: Trees up to which they stay small.
+SMALL_BLOCKS = 64
+#: Rows of a distance matrix that are held at once, and numbers in it.
+ROWS, NUMBERS = 1024, 1 << 23
 #: Allowance for rounding when bounds are compared.
 SLACK = 1e-5
 
 
+def rows_at_once(width: int) -> int:
+    """How many rows of a distance matrix with ``width`` columns are held at once."""
+    return max(1, min(ROWS, NUMBERS // max(width, 1)))
+
+
+def pieces(places: list[np.ndarray], most: int = 10_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For rows that each go to several places, the row numbers and places, at most ``most`` at a time."""
+    ends = np.cumsum([len(p) for p in places])
+    every = np.concatenate(places) if places else np.empty(0, np.int64)
+    for start in range(0, len(every), most):
+        part = np.arange(start, min(start + most, len(every)))
+        yield np.searchsorted(ends, part, side="right"), every[part]
+
+
 def net(points: np.ndarray, radius: float) -> np.ndarray:
     """For each point the index of a centre within ``radius``; centres are points further apart than that."""
     centre_of = np.empty(len(points), np.int64)
     centres = np.empty(0, np.int64)
     least = 1 - radius * radius / 2
-    for start in range(0, len(points), ROWS):
-        rows = np.arange(start, min(start + ROWS, len(points)))
+    start = 0
+    while start < len(points):
+        rows = np.arange(start, min(start + rows_at_once(len(centres)), len(points)))
+        start += len(rows)
         if len(centres):
             cosines = points[rows] @ points[centres].T
             nearest = cosines.argmax(1)
@@ -133,8 +151,9 @@ class Traversal:
         large_a, large_b = np.diff(self.a.starts[level])[a] > 1, np.diff(self.b.starts[level])[b] > 1
         self.compare(self.a.starts[level][a[~large_a]], self.b.starts[level][b[~large_b]])
         for left, right in ((a[large_a], b), (a[~large_a], b[large_b])):
-            for start in range(0, len(left) if len(right) else 0, ROWS):
-                rows = left[start : start + ROWS]
+            step = rows_at_once(len(right))
+            for start in range(0, len(left) if len(right) else 0, step):
+                rows = left[start : start + step]
                 pairs = np.nonzero(self.near(level, rows, right))
                 if len(pairs[0]) > 4 * (len(rows) + len(right)):
                     self.compare(self.a.below(level, rows), self.b.below(level, right))
@@ -148,8 +167,9 @@ class Traversal:
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> None:
         """Link points ``a`` and ``b`` by their cosines, first roughly and then in double precision."""
-        for start in range(0, len(a) if len(b) else 0, ROWS):
-            part = a[start : start + ROWS]
+        step = rows_at_once(len(b))
+        for start in range(0, len(a) if len(b) else 0, step):
+            part = a[start : start + step]
             likely = self.a.rough[part] @ self.b.rough[b].T >= self.cosine - SLACK
             rows = np.flatnonzero(likely.any(1))
             if len(rows):
@@ -179,7 +199,8 @@ def with_links(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_i
     component; ``n_links`` is then the largest of them.
 
     Equal vectors are one weighted point. Points go to the nearest of some
-    centres, in blocks of about ``BLOCK``; each block gets a cover tree once.
+    centres, in blocks of about ``BLOCK``, or more in very large tables; each
+    block gets a cover tree once.
     Every two blocks then meet in one task, but a point goes only where it may
     find a partner: the radius of the other cell must reach it, and it must lie
     close enough to the plane between the two cells. The result is exact.
@@ -189,7 +210,9 @@ def with_links(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_i
     vectors = vectors.drop("n_links", "component_id", "kept")
     rows = usable(vectors, id_column, vector_column)
     points = stored(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")), "vector-classes")
-    cells = min(1024, -(-points.count() // BLOCK))
+    n_points = points.count()
+    block_size = min(LARGE_BLOCK, max(BLOCK, n_points // SMALL_BLOCKS))
+    cells = min(1024, -(-n_points // block_size))
     sample = points.orderBy(F.xxhash64("id"), "id").limit(cells).toPandas()
     if not cells:
         return vectors.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col(id_column).cast("long"), "kept": F.lit(True)})
@@ -204,7 +227,7 @@ def with_links(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_i
     schema = f"vector {vector_type}, id long, weight long"
     celled = stored(points.mapInPandas(nearest, f"{schema}, cell int, away double"), "vector-cells")
     extent = {r["cell"]: r for r in celled.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("radius")).collect()}
-    blocks = np.array([-(-extent[c]["n"] // BLOCK) if c in extent else 0 for c in range(cells)])
+    blocks = np.array([-(-extent[c]["n"] // block_size) if c in extent else 0 for c in range(cells)])
     firsts = np.cumsum(blocks) - blocks
     radii = np.array([extent[c]["radius"] if c in extent else -9.0 for c in range(cells)])
     reach = (2 - 2 * cosine) ** 0.5
@@ -220,16 +243,15 @@ def with_links(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_i
     trees = blocked.groupBy("block").applyInPandas(build, f"{schema}, block int, path array<long>")
 
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (f.iloc[i : i + ROWS] for f in frames for i in range(0, len(f), ROWS)):
             cosines = unit(matrix(frame["vector"])) @ centres.T
             # A partner is no nearer to this cell's centre than to its own, so the plane between them is within reach.
             beyond = cosines.max(1, keepdims=True) - cosines <= reach * gaps[cosines.argmax(1)] + SLACK
             cells_near = beyond & (np.sqrt(np.maximum(0, 2 - 2 * cosines)) <= radii + reach + SLACK)
             others = [np.flatnonzero(np.repeat(row, blocks)) for row in cells_near]
-            at = np.repeat(np.arange(len(frame)), [len(o) for o in others])
-            other = np.concatenate(others)
-            own = frame["block"].to_numpy()[at]
-            yield frame.iloc[at].assign(low=np.minimum(own, other), high=np.maximum(own, other))
+            for at, other in pieces(others):
+                own = frame["block"].to_numpy()[at]
+                yield frame.iloc[at].assign(low=np.minimum(own, other), high=np.maximum(own, other))
 
     met = stored(trees, "vector-trees").mapInPandas(meet, f"{schema}, block int, path array<long>, low int, high int")
 

@@ -48,6 +48,13 @@ def test_vector_links_equal_a_full_comparison(spark, monkeypatch, block):
     assert vector_dedup.with_links(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_copies_of_vectors_are_sent_in_small_pieces():
+    places = [np.arange(n) for n in (3, 0, 25, 1)]
+    found = list(vector_dedup.pieces(places, most=10))
+    assert [len(at) for at, _ in found] == [10, 10, 9]
+    assert [(i, p) for at, other in found for i, p in zip(at, other)] == [(i, p) for i, row in enumerate(places) for p in row]
+
+
 def test_nearest_vectors_are_the_true_ones(spark):
     rows = made_up(400, 3)
     found = vector_search.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 20 == 0, neighbours=7).collect()
