@@ -8,6 +8,7 @@ import pytest
 
 from talkshelf.jobs import collections, lookups
 from talkshelf.operators.api import MESSAGE_FAILED, MESSAGE_MISSING_ID
+from talkshelf.plans.lookups import TRANSCRIPT_ROUTE, serve, serve_alike
 from tests.conftest import data_dir
 
 
@@ -67,3 +68,20 @@ def test_jsonl_export_parses_back_to_the_documents(spark):
 
 def canonical(document: dict) -> str:
     return json.dumps(document, sort_keys=True)
+
+
+def test_equal_replies_are_read_once(spark):
+    # Made-up requests: many for one talk, some past its only page, for unknown talks or without an id.
+    bodies = ['{"id": "a"}'] * 20 + ['{"id": "a", "page": 2}', '{"id": "b"}', '{"id": "x"}', "{}", "{}", "["]
+    requests = spark.createDataFrame([(i, TRANSCRIPT_ROUTE, b) for i, b in enumerate(bodies)], "request_id long, route string, body string")
+    docs = spark.createDataFrame([("a", [("1", "one")]), ("b", None)], "_id string, transcript array<struct<time: string, text: string>>")
+    n_read = []
+
+    def read(replies):
+        n_read.append(replies.count())
+        return replies
+
+    served = serve(requests, {TRANSCRIPT_ROUTE: docs})
+    shared = serve_alike(requests, {TRANSCRIPT_ROUTE: docs}, read)
+    assert sorted(shared.select(served.columns).collect()) == sorted(served.collect())
+    assert n_read == [6]
