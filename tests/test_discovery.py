@@ -109,3 +109,27 @@ def test_suggestions_by_topic_equal_a_plain_search(spark, n_topics):
             want += [(i, at, j, n, -score) for at, (score, j, n) in enumerate(sorted(scored)[:6], 1)]
     assert [tuple(r)[:4] for r in sorted(found)] == [row[:4] for row in sorted(want)]
     assert np.allclose([r.score for r in sorted(found)], [row[4] for row in sorted(want)], atol=2e-6)
+
+
+def test_only_talks_with_very_many_topics_are_compared_in_pairs(spark, monkeypatch):
+    draw = random.Random(6)
+    ids = [str(i) for i in range(120)]
+    tags = [(i, f"t{t}") for i in ids for t in draw.sample(range(14), 13 if i in ("5", "60") else draw.randint(1, 5))]
+    frames = [
+        spark.createDataFrame([(i, "title") for i in ids], "id string, title string"),
+        spark.createDataFrame([(i, f"i{i}", "text") for i in ids], "id string, interalId string, description string"),
+        spark.createDataFrame(tags, "id string, tag string"),
+        spark.createDataFrame([("i1",)], "internalId string"),
+    ]
+    pairs, join = [], topics.spread_join
+
+    def counted(few, wanted, *args, **more):
+        pairs.append(few.select("others").distinct().count() * wanted.select("set").distinct().count())
+        return join(few, wanted, *args, **more)
+
+    monkeypatch.setattr(topics, "spread_join", counted)
+    found = sorted(map(tuple, topics.fill_watch_next(*frames).collect()))
+    sets = len({frozenset(t for j, t in tags if i == j) for i in ids})
+    assert sum(pairs) <= 2 * 2 * sets
+    monkeypatch.setattr(topics, "MOST_GROUPED", 0)
+    assert sorted(map(tuple, topics.fill_watch_next(*frames).collect())) == found
