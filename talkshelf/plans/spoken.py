@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from talkshelf.functions.cues import is_plain_integer, time_bucket, time_order_key, timecode
 from talkshelf.functions.words import phrase_words, words
+from talkshelf.sources.storage import stored_rows
+
+#: Cues whose words one task counts.
+CUES_PER_TASK = 50_000
 
 
 def cue_search(cues: DataFrame, phrase: str) -> DataFrame:
@@ -58,13 +62,18 @@ def talk_keywords(cues: DataFrame, per_talk: int = 10) -> DataFrame:
     all talks over the talks that use it. Equal cues count once. Uses are
     counted before anything is ranked, and each task ranks only its best
     ``per_talk`` words of a talk before they meet.
+
+    Words take far more memory than the cues they come from. So cues are dealt
+    over as many tasks as their number needs, and the uses are stored.
     """
-    spoken = cues.select("id", "time", "text").distinct().select("id", F.explode(words(F.col("text"))).alias("word"))
-    uses = spoken.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n_uses"))
+    parts = -(-cues.count() // CUES_PER_TASK) or 1
+    once = cues.select("id", "time", "text").repartition(parts, "id", "time", "text").distinct()
+    spoken = once.select("id", F.explode(words(F.col("text"))).alias("word"))
+    uses = stored_rows(spoken.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n_uses")), "word-uses")
     talks = F.lit(uses.select("id").distinct().count())
     rarity = uses.groupBy("word").agg(F.count(F.lit(1)).alias("n_talks"))
     score = F.round(F.col("n_uses") * F.log(talks / F.col("n_talks")), 6)
-    scored = uses.join(rarity, "word").select("id", "word", "n_uses", score.alias("score"))
+    scored = uses.join(rarity, "word").select("id", "word", "n_uses", score.alias("score")).repartition(parts, "id", "word")
     position = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "word"))
     ranked = scored.withColumn("position", position.cast("bigint")).where(F.col("position") <= per_talk)
     return ranked.select("id", "position", "word", "n_uses", "score")

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from talkshelf.plans import graph, spoken, topics
 
@@ -133,3 +134,13 @@ def test_only_talks_with_very_many_topics_are_compared_in_pairs(spark, monkeypat
     assert sum(pairs) <= 2 * 2 * sets
     monkeypatch.setattr(topics, "MOST_GROUPED", 0)
     assert sorted(map(tuple, topics.fill_watch_next(*frames).collect())) == found
+
+
+def test_words_are_counted_in_as_many_tasks_as_there_are_cues_for(spark, monkeypatch):
+    cues = spark.createDataFrame([("1", str(i), "text") for i in range(100)], "id string, time string, text string")
+    # Each cue says only which task counts its words.
+    monkeypatch.setattr(spoken, "words", lambda text: F.array(F.spark_partition_id().cast("string")))
+    monkeypatch.setattr(spoken, "CUES_PER_TASK", 10, raising=False)
+    found = spoken.talk_keywords(cues, per_talk=100).collect()
+    assert sum(r.n_uses for r in found) == 100
+    assert len(found) > 5 and max(r.n_uses for r in found) < 40
