@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from talkshelf.functions.cues import clock_time
 from talkshelf.plans.subtitles import subtitles
+from talkshelf.sources import subtitles as subtitle_files
 from talkshelf.sources.subtitles import write_subtitles
 
 CUES = "id string, time string, text string"
@@ -51,3 +52,15 @@ def test_each_talk_has_one_file_with_its_cues_in_order(spark, scratch):
         blocks = [f"{clock(a)} --> {clock(b)}\nline {a // 731}\n\n" for a, b in zip(times, ends)]
         assert files[f"file={talk}.vtt"] == "WEBVTT\n\n" + "".join(blocks)
     assert files["file=.vtt"].endswith("\ny\n\n")
+
+
+def test_files_written_by_the_tasks_equal_those_of_sparks_writer(spark, scratch, monkeypatch):
+    # Made-up ids with characters that folder names can't hold.
+    ids = ["a/b", "", "50%", "x=1 [y]", "\u00e9", "q?:*", "#^{", "3"]
+    rows = subtitles(spark.createDataFrame([(i, str(n), f"{i} {n}\n\u00df") for i in ids for n in range(3)], CUES))
+    write_subtitles(rows, f"{scratch}/tasks")
+    assert all(len(list(folder.iterdir())) == 1 for folder in Path(scratch).glob("tasks/file=*"))
+    monkeypatch.setattr(subtitle_files, "mounted_path", lambda *_: None)
+    write_subtitles(rows, f"{scratch}/spark")
+    tasks, sparks = ({f.parent.name: f.read_bytes() for f in Path(scratch).glob(f"{by}/*/*.txt")} for by in ("tasks", "spark"))
+    assert tasks == sparks and len(tasks) == len(ids)
