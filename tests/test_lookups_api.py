@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from talkshelf.jobs import collections, lookups
-from talkshelf.operators.api import MESSAGE_FAILED, MESSAGE_MISSING_ID
-from talkshelf.plans.lookups import TRANSCRIPT_ROUTE, serve, serve_alike
+from talkshelf.operators.api import MESSAGE_FAILED, MESSAGE_MISSING_ID, document_text
+from talkshelf.plans import lookups as plans
+from talkshelf.plans.lookups import TRANSCRIPT_ROUTE, replies, serve, serve_alike
 from tests.conftest import data_dir
 
 
@@ -85,3 +87,28 @@ def test_equal_replies_are_read_once(spark):
     shared = serve_alike(requests, {TRANSCRIPT_ROUTE: docs}, read)
     assert sorted(shared.select(served.columns).collect()) == sorted(served.collect())
     assert n_read == [6]
+
+
+def _replies(requests, docs):
+    return replies(requests, docs, TRANSCRIPT_ROUTE)
+
+
+@pytest.mark.parametrize("reply", [_replies])
+def test_a_document_is_written_once_for_all_its_requests(spark, monkeypatch, reply):
+    docs = spark.createDataFrame([("1", [("0", "a")]), ("2", None)], "_id string, transcript array<struct<time:string,text:string>>")
+    asked = [(i, TRANSCRIPT_ROUTE, '{"id":"1"}') for i in range(50)] + [(50, TRANSCRIPT_ROUTE, '{"id":"2"}'), (51, TRANSCRIPT_ROUTE, "{}")]
+    requests = spark.createDataFrame(asked, "request_id long, route string, body string")
+    written = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        written.add(1)
+        return text
+
+    count = F.udf(counted, "string").asNondeterministic()
+    monkeypatch.setattr(plans, "document_text", lambda field: count(document_text(field)))
+    got = {r.request_id: r.body for r in reply(requests, docs).collect()}
+    assert 1 <= written.value <= 4
+    assert json.loads(got[0]) == [{"_id": "1", "transcript": [{"time": "0", "text": "a"}]}]
+    assert len({got[i] for i in range(50)}) == 1
+    assert json.loads(got[50]) == [{"_id": "2", "transcript": None}]
+    assert got[51] == MESSAGE_MISSING_ID
