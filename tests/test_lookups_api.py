@@ -93,7 +93,11 @@ def _replies(requests, docs):
     return replies(requests, docs, TRANSCRIPT_ROUTE)
 
 
-@pytest.mark.parametrize("reply", [_replies])
+def _served(requests, docs):
+    return serve(requests, {TRANSCRIPT_ROUTE: docs})
+
+
+@pytest.mark.parametrize("reply", [_replies, _served])
 def test_a_document_is_written_once_for_all_its_requests(spark, monkeypatch, reply):
     docs = spark.createDataFrame([("1", [("0", "a")]), ("2", None)], "_id string, transcript array<struct<time:string,text:string>>")
     asked = [(i, TRANSCRIPT_ROUTE, '{"id":"1"}') for i in range(50)] + [(50, TRANSCRIPT_ROUTE, '{"id":"2"}'), (51, TRANSCRIPT_ROUTE, "{}")]
