@@ -46,6 +46,19 @@ def test_lookup_stream_survives_a_restart_and_redeliveries(spark, scratch):
     assert bag(got.collect()) == bag(get_transcript(spark, tables).collect())
 
 
+def test_a_batch_stores_each_document_once(spark, scratch):
+    text = "made up for the test " * 10
+    docs = spark.createDataFrame([("1", [("0", text)]), ("2", [("0", "not asked for")])], "_id string, transcript array<struct<time:string,text:string>>")
+    asked = spark.range(40).selectExpr("id AS request_id", "TIMESTAMP '2024-05-21' AS received_at", f"'{TRANSCRIPT_ROUTE}' AS route", """'{"id":"1"}' AS body""")
+    asked.coalesce(1).write.parquet(scratch + "/inbox")
+    stream = spark.readStream.schema(REQUESTS_SCHEMA).parquet(scratch + "/inbox")
+    start_lookup_stream(stream, docs, TRANSCRIPT_ROUTE, scratch + "/out", scratch + "/ck", {"availableNow": True}).awaitTermination()
+    got = read_answers(spark, scratch + "/out", docs, TRANSCRIPT_ROUTE).collect()
+    assert sorted((r.request_id, r._id, r.transcript[0].text) for r in got) == [(i, "1", text) for i in range(40)]
+    stored = spark.read.option("recursiveFileLookup", True).schema("transcript array<struct<time:string,text:string>>").parquet(scratch + "/out")
+    assert stored.where("transcript IS NOT NULL").count() == 1
+
+
 def test_response_stream_keeps_each_videos_latest_fetch(spark, scratch):
     tables = data_dir("odd")
     responses = Tables(spark, tables).responses()
